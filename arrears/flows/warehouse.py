@@ -36,13 +36,11 @@ def snapshot_to_bronze(source: OperationalSource, store: TableStore, table: str)
     return publish(store, "bronze", table, snapshot(source, table))
 
 
-def _silver_builders(store: TableStore) -> dict[str, Callable[[], DataFrame]]:
-    def b(t: str) -> DataFrame:
-        return store.read("bronze", t)
+Getter = Callable[[str], DataFrame]
 
-    def s(t: str) -> DataFrame:
-        return store.read("silver", t)
 
+def _silver_builders(b: Getter, s: Getter) -> dict[str, Callable[[], DataFrame]]:
+    """Silver definitions over a bronze getter ``b`` and a silver getter ``s``."""
     return {
         "dim_users": lambda: silver.dim_users(b("users")),
         "dim_companies": lambda: silver.dim_companies(b("companies")),
@@ -60,19 +58,38 @@ def _silver_builders(store: TableStore) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def _gold_builders(store: TableStore) -> dict[str, Callable[[], DataFrame]]:
-    def s(t: str) -> DataFrame:
-        return store.read("silver", t)
-
+def _gold_builders(b: Getter, s: Getter) -> dict[str, Callable[[], DataFrame]]:
+    """Gold definitions over a bronze getter ``b`` and a silver getter ``s``."""
     return {
         "mv_campaign_overview": lambda: gold.mv_campaign_overview(
             s("dim_user_view"), s("fact_agent_assignments"), s("dim_customers")),
         "mv_waba_chat": lambda: gold.mv_waba_chat(s("dim_user_view"), s("dim_campaigns"), s("dim_waba_chat")),
         "mv_wa_accounts": lambda: gold.mv_wa_accounts(s("dim_user_view"), s("dim_wa_accounts")),
         "mv_wa_templates": lambda: gold.mv_wa_templates(s("dim_user_view"), s("dim_wa_templates")),
+        "mv_agent_status": lambda: gold.mv_agent_status(
+            s("dim_user_view"), b("campaign_flows"), b("campaign_flow_agents")),
     }
 
 
+def _stored(store: TableStore) -> tuple[Getter, Getter]:
+    return (lambda t: store.read("bronze", t)), (lambda t: store.read("silver", t))
+
+
+def compute(source: OperationalSource, table: str) -> DataFrame:
+    """Any silver or gold table computed straight from the operational source,
+    without storing the layers in between (one Spark plan)."""
+
+    def b(t: str) -> DataFrame:
+        return snapshot(source, t)
+
+    def s(t: str) -> DataFrame:
+        return _silver_builders(b, s)[t]()
+
+    if table in _silver_builders(b, s):
+        return s(table)
+    return _gold_builders(b, s)[table]()
+
+
 # Silver tables in write order: dim_user_view reads the other dimensions.
 SILVER_TABLES = [
     "dim_users", "dim_companies", "dim_roles", "dim_campaigns", "dim_customers", "dim_waba_chat",
@@ -91,12 +108,12 @@ REFRESH_SCHEMA = T.StructType(
 
 def build_silver(store: TableStore, table: str) -> DataFrame:
     """Write one silver table from the stored bronze (and silver) tables."""
-    return publish(store, "silver", table, _silver_builders(store)[table]())
+    return publish(store, "silver", table, _silver_builders(*_stored(store))[table]())
 
 
 def build_gold(store: TableStore, table: str) -> DataFrame:
     """Write one gold mart from the stored silver tables."""
-    return publish(store, "gold", table, _gold_builders(store)[table]())
+    return publish(store, "gold", table, _gold_builders(*_stored(store))[table]())
 
 
 def refresh_warehouse(spark: SparkSession, source: OperationalSource, store: TableStore) -> DataFrame:
@@ -125,6 +142,5 @@ def refresh_warehouse(spark: SparkSession, source: OperationalSource, store: Tab
 def refresh_agent_status(source: OperationalSource, store: TableStore) -> DataFrame:
     """Re-snapshot the flow agents, then rebuild ``gold.mv_agent_status``
     against the stored visibility table and flow snapshot."""
-    agents = snapshot_to_bronze(source, store, "campaign_flow_agents")
-    mart = gold.mv_agent_status(store.read("silver", "dim_user_view"), store.read("bronze", "campaign_flows"), agents)
-    return publish(store, "gold", "mv_agent_status", mart)
+    snapshot_to_bronze(source, store, "campaign_flow_agents")
+    return build_gold(store, "mv_agent_status")
