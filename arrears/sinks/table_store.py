@@ -108,6 +108,10 @@ class TableStore:
         self.fs.write_text(f"{folder}/{COMMIT_MARKER}", df.schema.json())
         return folder
 
+    def has_batch(self, layer: str, table: str, batch_id: str) -> bool:
+        """Whether batch ``batch_id`` of an appended table is committed."""
+        return f"batch={batch_id}" in self._committed(f"{self.location(layer, table)}/batches")
+
     def read_or_empty(self, layer: str, table: str, schema: T.StructType) -> DataFrame:
         if self.exists(layer, table):
             return self.read(layer, table).select(*[f.name for f in schema.fields])
