@@ -128,19 +128,16 @@ def _relative(files: DataFrame, spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def decode_workbooks(spark: SparkSession, root: str, out_folder: str, files: list[str] | None = None) -> DataFrame:
-    """Decode workbooks below ``root`` (or only ``files``, full paths) into
-    ``out_folder`` and return the decoded rows (``DECODED_SCHEMA``).
+def decode_files(spark: SparkSession, files: DataFrame, root: str, out_folder: str) -> DataFrame:
+    """Decode a ``binaryFile`` DataFrame (path, modificationTime, content)
+    into ``out_folder`` and return the decoded rows (``DECODED_SCHEMA``),
+    paths relative to ``root``.
 
     The decoded rows are written once so that later steps do not decode
-    again. Arrow batches are kept small here because each record carries a
-    whole file.
+    again. Arrow batches hold one file each here, since every record carries
+    a whole workbook.
     """
-    if files is not None and not files:
-        return spark.createDataFrame([], DECODED_SCHEMA)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    raw = reader.load(files) if files is not None else reader.load(root)
-    listed = _relative(raw.select("path", "modificationTime", "content"), spark, root)
+    listed = _relative(files.select("path", "modificationTime", "content"), spark, root)
     n_files = max(1, listed.select("file").count())
     batch_key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     previous = spark.conf.get(batch_key, None)
@@ -159,3 +156,12 @@ def decode_workbooks(spark: SparkSession, root: str, out_folder: str, files: lis
         else:
             spark.conf.set(batch_key, previous)
     return spark.read.schema(DECODED_SCHEMA).parquet(out_folder)
+
+
+def decode_workbooks(spark: SparkSession, root: str, out_folder: str, files: list[str] | None = None) -> DataFrame:
+    """Decode every file below ``root`` (or only ``files``, full paths)."""
+    if files is not None and not files:
+        return spark.createDataFrame([], DECODED_SCHEMA)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    raw = reader.load(files) if files is not None else reader.load(root)
+    return decode_files(spark, raw, root, out_folder)
