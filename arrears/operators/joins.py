@@ -36,6 +36,8 @@ def join_spreading_nulls(
     spreader = spreader if spreader is not None else F.struct(*[F.col(c) for c in left.columns])
     any_null = reduce(lambda a, b: a | b, [F.col(lc).isNull() for lc, _ in pairs])
     lhs = left.withColumn(salt_l, F.when(any_null, F.pmod(F.hash(spreader), F.lit(NULL_SPREAD))).otherwise(F.lit(0)))
-    rhs = right.withColumn(salt_r, F.lit(0))
+    # Zero for every right row, written so the optimizer cannot fold it into a
+    # constant: a folded salt would stop being a hash key of the shuffle.
+    rhs = right.withColumn(salt_r, F.pmod(F.hash(*[F.col(rc) for _, rc in pairs]), F.lit(1)))
     cond = [lhs[lc] == rhs[rc] for lc, rc in pairs] + [lhs[salt_l] == rhs[salt_r]]
     return lhs.join(rhs, cond, how).drop(salt_l, salt_r)

@@ -38,6 +38,11 @@ def mv_campaign_overview(user_view: DataFrame, assignments: DataFrame, customers
     viewers (flag 0) see every debtor of the campaign; a NULL flag sees
     nothing. The two branches are a bag union and are not deduplicated.
     """
+    # Each "viewer LEFT JOIN debtors" is written as (debtors INNER JOIN
+    # viewers) plus (viewers with no debtor): the same rows, but a campaign or
+    # agent holding a large share of all debtors sits in an inner join, whose
+    # skewed partitions adaptive execution splits; the preserved-side rule of
+    # a left join would keep them in one task.
     agent_view = (
         user_view.where(F.col("user_view_is_agent") == 1)
         .select("user_view_as_id", "user_view_as_email", "user_view_is_agent", "user_id",
@@ -47,19 +52,23 @@ def mv_campaign_overview(user_view: DataFrame, assignments: DataFrame, customers
     )
     assigned = assignments.select("agent_id", "company_id", "campaign_id", "customer_id").distinct().alias("a")
     k = customers.alias("k")
-    agent_branch = (
-        agent_view.join(
-            assigned,
-            (F.col("v.user_id") == F.col("a.agent_id")) & (F.col("v.campaign_id") == F.col("a.campaign_id")),
-            "left",
-        )
+    no_customer = [F.lit(None).cast(customers.schema[c].dataType).alias(a)
+                   for c, a in [("id", "customer_id"), ("name", "customer_name"),
+                                ("phone_number", "customer_phone_number"), ("loan_amount", "customer_loan_amount"),
+                                ("outstanding_amount", "customer_outstanding_amount"), ("status", "customer_status")]]
+    view_cols = ["user_view_as_id", "user_view_as_email", "campaign_id", "campaign_name", "campaign_status"]
+    on_assignment = (F.col("v.user_id") == F.col("a.agent_id")) & (F.col("v.campaign_id") == F.col("a.campaign_id"))
+    agent_matched = (
+        assigned.join(agent_view, on_assignment, "inner")
         .join(
             k,
             (F.col("a.customer_id") == F.col("k.id")) & (F.col("a.campaign_id") == F.col("k.campaign_id")),
             "left",
         )
-        .select("v.user_view_as_id", "v.user_view_as_email", "v.campaign_id", "v.campaign_name",
-                "v.campaign_status", *_customer_columns("k"))
+        .select(*[F.col(f"v.{c}") for c in view_cols], *_customer_columns("k"))
+    )
+    agent_alone = agent_view.join(assigned, on_assignment, "left_anti").select(
+        *[F.col(f"v.{c}") for c in view_cols], *no_customer
     )
     other_view = (
         user_view.where(F.col("user_view_is_agent") == 0)
@@ -68,10 +77,15 @@ def mv_campaign_overview(user_view: DataFrame, assignments: DataFrame, customers
         .distinct()
         .alias("o")
     )
-    other_branch = other_view.join(k, F.col("o.campaign_id") == F.col("k.campaign_id"), "left").select(
-        "o.user_view_as_id", "o.user_view_as_email", "o.campaign_id", "o.campaign_name",
-        "o.campaign_status", *_customer_columns("k"),
+    on_campaign = F.col("o.campaign_id") == F.col("k.campaign_id")
+    other_matched = k.join(other_view, on_campaign, "inner").select(
+        *[F.col(f"o.{c}") for c in view_cols], *_customer_columns("k")
+    )
+    other_alone = other_view.join(k, on_campaign, "left_anti").select(
+        *[F.col(f"o.{c}") for c in view_cols], *no_customer
     )
+    agent_branch = agent_matched.unionByName(agent_alone)
+    other_branch = other_matched.unionByName(other_alone)
     return agent_branch.unionByName(other_branch).select(*OVERVIEW_COLUMNS)
 
 

@@ -222,13 +222,29 @@ def fact_agent_assignments(agents: DataFrame, assignments: DataFrame, flows: Dat
         "customer_id", F.col("status").alias("customer_status"), "expiration_time",
         "total_unread", "last_interact_time",
     )
-    pairs = a.join(
-        c, (F.col("a_flow") == F.col("c_flow")) & (F.col("a_user") == F.col("c_user")), "full"
-    ).select(
+    # The full join is written as (debtor rows left-joined to agent rows) plus
+    # (agent rows with no debtor row): the same rows, but the large debtor
+    # side is the preserved side of a left join, which adaptive execution can
+    # split when one agent holds a large share of all debtors. A full outer
+    # join could not be split. Debtor rows with no agent are spread by salt.
+    with_agent = join_spreading_nulls(
+        c, a, [("c_flow", "a_flow"), ("c_user", "a_user")], "left", F.col("customer_id")
+    )
+    idle = a.join(
+        c.select("c_flow", "c_user"),
+        (F.col("a_flow") == F.col("c_flow")) & (F.col("a_user") == F.col("c_user")),
+        "left_anti",
+    )
+    debtor_cols = ["customer_id", "customer_status", "expiration_time", "total_unread", "last_interact_time"]
+    pairs = with_agent.select(
         F.coalesce("a_flow", "c_flow").alias("campaign_flow_id"),
         F.coalesce("a_user", "c_user").alias("agent_id"),
-        "agent_status", "customer_id", "customer_status", "expiration_time",
-        "total_unread", "last_interact_time",
+        "agent_status", *debtor_cols,
+    ).unionByName(
+        idle.select(
+            F.col("a_flow").alias("campaign_flow_id"), F.col("a_user").alias("agent_id"), "agent_status",
+            *[F.lit(None).cast(c.schema[n].dataType).alias(n) for n in debtor_cols],
+        )
     )
     f = flows.select(F.col("id").alias("f_id"), F.col("campaign_id").alias("campaign_id"))
     k = campaigns.select(F.col("id").alias("k_id"), F.col("company_id").alias("company_id"))

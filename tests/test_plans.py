@@ -30,3 +30,22 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "PushedFilters: [IsNotNull(is_active), EqualTo(is_active,1)" in text.replace("\n", " ") or \
         "EqualTo(is_active,1)" in text
     assert "message" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_null_keys_are_spread_and_results_unchanged(spark):
+    from collections import Counter
+
+    from arrears.operators.joins import join_spreading_nulls
+
+    left = spark.createDataFrame([(i, None if i % 3 else i % 7) for i in range(300)], "id long, k long")
+    right = spark.createDataFrame([(k, f"v{k}") for k in range(7)], "rk long, v string")
+    spread = join_spreading_nulls(left, right, [("k", "rk")], "left", spreader=left["id"])
+    plain = left.join(right, left["k"] == right["rk"], "left")
+    assert Counter(map(tuple, spread.collect())) == Counter(map(tuple, plain.collect()))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(join_spreading_nulls(left, right, [("k", "rk")], "left", spreader=left["id"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "__salt_l" in text.split("hashpartitioning(")[1].split(")")[0]
