@@ -14,9 +14,10 @@ refresh stored.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from arrears.plans import gold, silver
 from arrears.schemas import WAREHOUSE_SNAPSHOTS
@@ -97,15 +98,6 @@ SILVER_TABLES = [
 ]
 GOLD_TABLES = ["mv_campaign_overview", "mv_waba_chat", "mv_wa_accounts", "mv_wa_templates"]
 
-REFRESH_SCHEMA = T.StructType(
-    [
-        T.StructField("layer", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("row_count", T.LongType()),
-    ]
-)
-
-
 def build_silver(store: TableStore, table: str) -> DataFrame:
     """Write one silver table from the stored bronze (and silver) tables."""
     return publish(store, "silver", table, _silver_builders(*_stored(store))[table]())
@@ -123,20 +115,24 @@ def refresh_warehouse(spark: SparkSession, source: OperationalSource, store: Tab
     only when the warehouse has none yet. Returns one row per written table
     with its row count.
     """
-    written: list[tuple[str, str]] = []
+    written: list[tuple[str, str, DataFrame]] = []
     for table in WAREHOUSE_SNAPSHOTS:
-        snapshot_to_bronze(source, store, table)
-        written.append(("bronze", table))
+        written.append(("bronze", table, snapshot_to_bronze(source, store, table)))
     if not store.exists("bronze", "campaign_flow_agents"):
         snapshot_to_bronze(source, store, "campaign_flow_agents")
     for table in SILVER_TABLES:
-        build_silver(store, table)
-        written.append(("silver", table))
+        written.append(("silver", table, build_silver(store, table)))
     for table in GOLD_TABLES:
-        build_gold(store, table)
-        written.append(("gold", table))
-    counts = [(layer, t, store.read(layer, t).count()) for layer, t in written]
-    return spark.createDataFrame(counts, REFRESH_SCHEMA)
+        written.append(("gold", table, build_gold(store, table)))
+    # One plan over the versions just written; Parquet answers each count from
+    # file footers.
+    counts = [
+        df.groupBy().count().select(
+            F.lit(layer).alias("layer"), F.lit(t).alias("table_name"), F.col("count").alias("row_count")
+        )
+        for layer, t, df in written
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def refresh_agent_status(source: OperationalSource, store: TableStore) -> DataFrame:

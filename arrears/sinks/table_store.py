@@ -56,6 +56,14 @@ class TableStore:
         names = [n for n in self.fs.list_names(folder, dirs_only=True) if not n.startswith("_")]
         return [n for n in names if self.fs.exists(f"{folder}/{n}/{COMMIT_MARKER}")]
 
+    def _latest_committed(self, folder: str) -> str | None:
+        """Newest committed child, checking from the newest down."""
+        names = [n for n in self.fs.list_names(folder, dirs_only=True) if not n.startswith("_")]
+        for name in reversed(names):
+            if self.fs.exists(f"{folder}/{name}/{COMMIT_MARKER}"):
+                return name
+        return None
+
     def _schema_of(self, folder: str) -> T.StructType:
         return T.StructType.fromJson(json.loads(self.fs.read_text(f"{folder}/{COMMIT_MARKER}")))
 
@@ -65,7 +73,8 @@ class TableStore:
     # ---------------------------------------------------------- whole tables
     def exists(self, layer: str, table: str) -> bool:
         loc = self.location(layer, table)
-        return bool(self._committed(f"{loc}/versions")) or bool(self._committed(f"{loc}/batches")) \
+        return self._latest_committed(f"{loc}/versions") is not None \
+            or self._latest_committed(f"{loc}/batches") is not None \
             or self.fs.exists(f"{loc}/data/{COMMIT_MARKER}")
 
     def replace(self, layer: str, table: str, df: DataFrame) -> str:
@@ -80,15 +89,14 @@ class TableStore:
         return self._read_folders([folder], self._schema_of(folder))
 
     def current_version(self, layer: str, table: str) -> str | None:
-        versions = self._committed(f"{self.location(layer, table)}/versions")
-        return versions[-1] if versions else None
+        return self._latest_committed(f"{self.location(layer, table)}/versions")
 
     def read(self, layer: str, table: str) -> DataFrame:
         """Latest committed content of a table written by ``replace`` or ``append``."""
         loc = self.location(layer, table)
-        versions = self._committed(f"{loc}/versions")
-        if versions:
-            folder = f"{loc}/versions/{versions[-1]}"
+        latest = self._latest_committed(f"{loc}/versions")
+        if latest is not None:
+            folder = f"{loc}/versions/{latest}"
             return self._read_folders([folder], self._schema_of(folder))
         batches = self._committed(f"{loc}/batches")
         if batches:
@@ -110,7 +118,7 @@ class TableStore:
 
     def has_batch(self, layer: str, table: str, batch_id: str) -> bool:
         """Whether batch ``batch_id`` of an appended table is committed."""
-        return f"batch={batch_id}" in self._committed(f"{self.location(layer, table)}/batches")
+        return self.fs.exists(f"{self.location(layer, table)}/batches/batch={batch_id}/{COMMIT_MARKER}")
 
     def read_or_empty(self, layer: str, table: str, schema: T.StructType) -> DataFrame:
         if self.exists(layer, table):
