@@ -233,3 +233,15 @@ def duplicate_wa_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Provider message ids stored on more than one message row."""
     _, t = _tables(spark, source_dir)
     return messages.duplicate_wa_messages(t("wa_chats"))
+
+
+def message_timestamp_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active messages whose send, delivery and read times contradict each other."""
+    _, t = _tables(spark, source_dir)
+    return messages.message_timestamp_anomalies(t("wa_chats"))
+
+
+def agent_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outbound messages sent, delivered and read, and rooms reached, per agent and day."""
+    _, t = _tables(spark, source_dir)
+    return messages.agent_daily_activity(t("wa_chats"))

@@ -279,3 +279,23 @@ def duplicate_call_rows(fact: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
+
+
+def amount_value(text: Column) -> Column:
+    """A typed amount such as ``1,250,000`` or ``725000`` as a decimal; NULL
+    when the text is not a plain number once thousands commas are removed."""
+    plain = F.regexp_replace(text, ",", "")
+    return F.when(plain.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), plain.try_cast("decimal(18,2)"))
+
+
+def promise_to_pay_daily(fact: DataFrame) -> DataFrame:
+    """Promise-to-pay outcomes per call day and campaign: calls, calls whose
+    substatus is ``PTP`` (any case, surrounding spaces ignored), distinct
+    debtors who promised, and the promised amount where it parses."""
+    ptp = F.upper(F.trim(F.col("substatus"))) == "PTP"
+    return fact.groupBy("calldate", "campaign").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(ptp).alias("ptp_calls"),
+        F.count_distinct(F.when(ptp, F.col("caseid2"))).alias("ptp_debtors"),
+        F.sum(F.when(ptp, amount_value(F.col("ptpamount")))).alias("ptp_amount"),
+    )

@@ -156,3 +156,40 @@ def duplicate_wa_messages(chats: DataFrame) -> DataFrame:
         .agg(F.count("id").alias("copies"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
         .where(F.col("copies") > 1)
     )
+
+
+def message_timestamp_anomalies(chats: DataFrame) -> DataFrame:
+    """Active messages whose status times contradict each other, one row per
+    message and anomaly: a delivery before the send, a delivery with no send,
+    or a read with no delivery. Exact copies of a message give copies."""
+    sent, delivered, read = F.col("sent_timestamp"), F.col("delivered_timestamp"), F.col("read_timestamp")
+    kinds = F.array_compact(
+        F.array(
+            F.when(sent.isNotNull() & delivered.isNotNull() & (delivered < sent), F.lit("delivered_before_sent")),
+            F.when(sent.isNull() & delivered.isNotNull(), F.lit("delivered_without_sent")),
+            F.when(delivered.isNull() & read.isNotNull(), F.lit("read_without_delivered")),
+        )
+    )
+    return active(chats).select(
+        "id", "wa_message_id", "wa_campaign_detail_id", "user_id", "sent_timestamp", "delivered_timestamp",
+        "read_timestamp", F.explode(kinds).alias("anomaly"),
+    )
+
+
+def agent_daily_activity(chats: DataFrame) -> DataFrame:
+    """Per sending user and day of sending: outbound messages sent, delivered
+    and read (same cumulative rules as the funnel) and distinct rooms reached.
+    Active outbound messages with a user and a send time only."""
+    delivered = F.col("delivered_timestamp").isNotNull()
+    read = delivered & F.col("read_timestamp").isNotNull()
+    return (
+        active(chats)
+        .where((F.col("is_self") == 1) & F.col("user_id").isNotNull() & F.col("sent_timestamp").isNotNull())
+        .groupBy("user_id", F.to_date("sent_timestamp").alias("sent_date"))
+        .agg(
+            F.count(F.lit(1)).alias("num_sent"),
+            F.count_if(delivered).alias("num_delivered"),
+            F.count_if(read).alias("num_read"),
+            F.count_distinct("wa_chat_room_id").alias("rooms"),
+        )
+    )

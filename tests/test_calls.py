@@ -198,3 +198,17 @@ def test_reports_over_fact(spark):
     summary = calls.collector_call_summary(fact).collect()[0]
     assert (summary["calls"], summary["files"]) == (3, 2)
     assert calls.call_results_daily(fact).collect()[0]["collectors"] == 1
+
+
+def test_promise_to_pay_amounts(spark):
+    base = dt.datetime(2026, 6, 1)
+    rows = []
+    for sub, amount, case in [("PTP", "1,250,000", "c1"), (" ptp ", "725000.50", "c2"), ("PTP", "N/A", "c1"),
+                              ("BUSY", "100", "c3")]:
+        r = {c: None for c in CALL_RESULT_COLUMNS}
+        r.update(substatus=sub, ptpamount=amount, caseid2=case, campaign="K", calldate=dt.date(2026, 5, 1),
+                 filename="f.csv", created_at=base)
+        rows.append(tuple(r[c] for c in CALL_RESULT_COLUMNS))
+    out = calls.promise_to_pay_daily(spark.createDataFrame(rows, CALL_RESULT_SCHEMA)).collect()[0]
+    assert (out["calls"], out["ptp_calls"], out["ptp_debtors"]) == (4, 3, 2)
+    assert str(out["ptp_amount"]) == "1975000.50"
