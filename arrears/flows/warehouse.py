@@ -26,7 +26,14 @@ from arrears.sources.database import OperationalSource, snapshot
 
 
 def publish(store: TableStore, layer: str, table: str, df: DataFrame) -> DataFrame:
-    """Replace ``layer.table`` with ``df`` and return the stored rows."""
+    """Replace ``layer.table`` with ``df`` and return the stored rows.
+
+    Per-viewer tables are sorted by viewer inside each file (no extra
+    shuffle), so readers filtering on one viewer skip row groups by their
+    min/max statistics.
+    """
+    if "user_view_as_id" in df.columns:
+        df = df.sortWithinPartitions("user_view_as_id")
     return store.read_version(store.replace(layer, table, df))
 
 
