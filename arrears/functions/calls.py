@@ -58,6 +58,21 @@ def is_valid_time_text(text: Column) -> Column:
     return text.rlike(TIME_PATTERN)
 
 
+# Daily campaign hours: H:MM or HH:MM, optional :SS, hour 0-23.
+DAILY_TIME_PATTERN = r"^([0-9]{1,2}):([0-5][0-9])(:([0-5][0-9]))?$"
+
+
+def daily_time_seconds(text: Column) -> Column:
+    """Seconds after midnight named by a daily time text, NULL when malformed
+    (for example ``24:30:00`` or ``8.30``)."""
+    hour = F.regexp_extract(text, DAILY_TIME_PATTERN, 1)
+    minute = F.regexp_extract(text, DAILY_TIME_PATTERN, 2)
+    second = F.regexp_extract(text, DAILY_TIME_PATTERN, 4)
+    value = (hour.cast("int") * 3600 + minute.cast("int") * 60
+             + F.when(second == "", F.lit(0)).otherwise(second.cast("int")))
+    return F.when(text.rlike(DAILY_TIME_PATTERN) & (hour.cast("int") <= 23), value)
+
+
 def ntz(value) -> Column:
     """A wall-clock timestamp literal without time zone."""
     return F.lit(str(value)).cast("timestamp_ntz")

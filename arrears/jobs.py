@@ -245,3 +245,9 @@ def agent_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outbound messages sent, delivered and read, and rooms reached, per agent and day."""
     _, t = _tables(spark, source_dir)
     return messages.agent_daily_activity(t("wa_chats"))
+
+
+def campaign_window_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outbound messages sent outside their campaign's daily hours, per campaign and agent."""
+    _, t = _tables(spark, source_dir)
+    return messages.campaign_window_compliance(t("wa_chats"), t("wa_campaign_details"), t("campaigns"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrears.functions.calls import daily_time_seconds
 from arrears.operators import funnel
 from arrears.operators.joins import active, join_spreading_nulls
 
@@ -193,3 +194,32 @@ def agent_daily_activity(chats: DataFrame) -> DataFrame:
             F.count_distinct("wa_chat_room_id").alias("rooms"),
         )
     )
+
+
+def campaign_window_compliance(chats: DataFrame, details: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Outbound messages sent outside their campaign's daily hours, per
+    campaign and sending user.
+
+    Active outbound messages with a user and a send time are traced through
+    their channel detail to the campaign (both looked up unfiltered). A send
+    time of day before the daily start or after the daily end is outside; a
+    window whose end precedes its start runs over midnight. When either daily
+    time is malformed, ``outside_window`` is NULL rather than a guess.
+    """
+    sent = active(chats).where(
+        (F.col("is_self") == 1) & F.col("user_id").isNotNull() & F.col("sent_timestamp").isNotNull()
+    ).select("wa_campaign_detail_id", "user_id", "sent_timestamp")
+    d = details.select(F.col("id").alias("d_id"), F.col("campaign_id").alias("d_campaign"))
+    k = campaigns.select(F.col("id").alias("campaign_id"), "daily_start_time", "daily_end_time")
+    t = (F.hour("sent_timestamp") * 3600 + F.minute("sent_timestamp") * 60 + F.second("sent_timestamp"))
+    start, end = daily_time_seconds(F.col("daily_start_time")), daily_time_seconds(F.col("daily_end_time"))
+    outside = F.when(start <= end, (t < start) | (t > end)).otherwise((t > end) & (t < start))
+    return (
+        sent.join(d, F.col("wa_campaign_detail_id") == F.col("d_id"), "inner")
+        .join(k, F.col("d_campaign") == F.col("campaign_id"), "inner")
+        .groupBy("campaign_id", "user_id", "daily_start_time", "daily_end_time")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.when(F.bool_and(start.isNotNull() & end.isNotNull()), F.count_if(outside)).alias("outside_window"),
+        )
+    )

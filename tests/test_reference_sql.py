@@ -21,7 +21,8 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["dim_user_view", "mv_waba_chat", "message_funnel", "room_reply_counts",
                                   "orphan_chat_messages", "duplicate_wa_messages", "latest_agent_status",
                                   "chat_room_summary", "viewer_message_totals", "bronze_wa_chats",
-                                  "message_timestamp_anomalies", "agent_daily_activity"])
+                                  "message_timestamp_anomalies", "agent_daily_activity",
+                                  "campaign_window_compliance"])
 def test_matches_reference_sql_on_dirty_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_same_bag(df, duck_for(odd_dir), reference_sql(name))
