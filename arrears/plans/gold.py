@@ -67,7 +67,8 @@ def mv_campaign_overview(user_view: DataFrame, assignments: DataFrame, customers
         )
         .select(*[F.col(f"v.{c}") for c in view_cols], *_customer_columns("k"))
     )
-    agent_alone = agent_view.join(assigned, on_assignment, "left_anti").select(
+    assigned_keys = assigned.select("agent_id", "campaign_id").distinct().alias("a")
+    agent_alone = agent_view.join(assigned_keys, on_assignment, "left_anti").select(
         *[F.col(f"v.{c}") for c in view_cols], *no_customer
     )
     other_view = (
@@ -81,7 +82,8 @@ def mv_campaign_overview(user_view: DataFrame, assignments: DataFrame, customers
     other_matched = k.join(other_view, on_campaign, "inner").select(
         *[F.col(f"o.{c}") for c in view_cols], *_customer_columns("k")
     )
-    other_alone = other_view.join(k, on_campaign, "left_anti").select(
+    debtor_campaigns = customers.select("campaign_id").distinct().alias("k")
+    other_alone = other_view.join(debtor_campaigns, on_campaign, "left_anti").select(
         *[F.col(f"o.{c}") for c in view_cols], *no_customer
     )
     agent_branch = agent_matched.unionByName(agent_alone)

@@ -133,35 +133,32 @@ def dim_user_view(roles: DataFrame, users: DataFrame, companies: DataFrame,
             F.col("k.type").alias("campaign_type"),
         )
     )
-    # Each base row is emitted for its user and, when it names a manager, for
-    # that manager: a one- or two-element explode, so the fan-out join above
-    # runs once. Only manager rows look up the viewer's email and agent flag;
-    # user rows carry a NULL lookup key, spread over many tasks by the salt.
-    viewers = F.array(
-        F.struct(F.lit(False).alias("by_manager"), F.lit(None).cast("bigint").alias("lookup")),
-        F.when(F.col("manager_id").isNotNull(),
-               F.struct(F.lit(True).alias("by_manager"), F.col("manager_id").alias("lookup"))),
+    # Both branches start from the same fan-out join; Spark computes its
+    # shuffles once and reuses them for the second branch.
+    as_self = base.select(
+        F.col("user_id").alias("user_view_as_id"),
+        F.col("email").alias("user_view_as_email"),
+        F.col("is_agent").alias("user_view_is_agent"),
+        *base.columns,
     )
-    emitted = base.withColumn("viewer", F.explode(F.array_compact(viewers))).select(
-        *base.columns, F.col("viewer.by_manager").alias("by_manager"), F.col("viewer.lookup").alias("lookup")
-    )
-    mgr = users.select(F.col("id").alias("mgr_id"), F.col("email").alias("mgr_email"))
+    mgr = users.select(F.col("id").alias("mgr_id"), F.col("email").alias("user_view_as_email"))
     mgr_roles = roles.select(
         F.col("user_id").alias("mr_user_id"),
         F.col("company_id").alias("mr_company_id"),
-        F.col("is_agent").alias("mr_is_agent"),
-    )
-    spreader = F.xxhash64("user_id", "role_id", "campaign_id")
-    looked_up = join_spreading_nulls(emitted, mgr, [("lookup", "mgr_id")], "left", spreader)
-    looked_up = join_spreading_nulls(
-        looked_up, mgr_roles, [("lookup", "mr_user_id"), ("company_id", "mr_company_id")], "left", spreader
+        F.col("is_agent").alias("user_view_is_agent"),
     )
-    return looked_up.select(
-        F.when(F.col("by_manager"), F.col("manager_id")).otherwise(F.col("user_id")).alias("user_view_as_id"),
-        F.when(F.col("by_manager"), F.col("mgr_email")).otherwise(F.col("email")).alias("user_view_as_email"),
-        F.when(F.col("by_manager"), F.col("mr_is_agent")).otherwise(F.col("is_agent")).alias("user_view_is_agent"),
-        *[c for c in USER_VIEW_COLUMNS[3:]],
+    as_manager = (
+        base.where(F.col("manager_id").isNotNull())
+        .join(mgr, F.col("manager_id") == F.col("mgr_id"), "left")
+        .join(
+            mgr_roles,
+            (F.col("manager_id") == F.col("mr_user_id")) & (F.col("company_id") == F.col("mr_company_id")),
+            "left",
+        )
+        .select(F.col("manager_id").alias("user_view_as_id"), "user_view_as_email", "user_view_is_agent",
+                *base.columns)
     )
+    return as_self.unionByName(as_manager).select(*USER_VIEW_COLUMNS)
 
 
 def dim_waba_chat(chats: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -236,7 +233,7 @@ def fact_agent_assignments(agents: DataFrame, assignments: DataFrame, flows: Dat
         c, a, [("c_flow", "a_flow"), ("c_user", "a_user")], "left", F.col("customer_id")
     )
     idle = a.join(
-        c.select("c_flow", "c_user"),
+        c.select("c_flow", "c_user").distinct(),
         (F.col("a_flow") == F.col("c_flow")) & (F.col("a_user") == F.col("c_user")),
         "left_anti",
     )
