@@ -69,6 +69,12 @@ class CallIngest:
     def log(self) -> DataFrame:
         return self.store.read_or_empty(*LOG, CALL_RESULT_SCHEMA)
 
+    def last_run_time(self) -> dt.datetime | None:
+        """Stamp of the newest recorded run. The ledger holds one row per file,
+        so this stays cheap however large the log grows; staged runs are
+        resumed before a new run starts, so every logged batch is recorded."""
+        return self.ledger().agg(F.max("created_at")).first()[0]
+
     def fact(self) -> DataFrame | None:
         if self.store.has_partitioned(*FACT):
             return self.store.read_partitioned(*FACT).select(*CALL_RESULT_COLUMNS)
@@ -82,9 +88,9 @@ class CallIngest:
     def prepare(self, rows: DataFrame, run_time) -> str | None:
         """Stage what this run processes; ``None`` when there is nothing new."""
         run_time = _as_datetime(run_time)
-        mark = self.log().agg(F.max("created_at")).first()[0]
+        mark = self.last_run_time()
         if mark is not None and run_time <= mark:
-            raise ValueError(f"run time {run_time} does not exceed the log's newest stamp {mark}")
+            raise ValueError(f"run time {run_time} does not exceed the previous run's stamp {mark}")
         pending = calls.pending_workbooks(calls.list_workbooks(rows, self.prefix), self.ledger())
         verdicts = calls.validate_workbooks(rows, pending.select("path", "filename"))
         entries = calls.ledger_rows(pending, verdicts, run_time)
