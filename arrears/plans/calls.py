@@ -299,3 +299,39 @@ def promise_to_pay_daily(fact: DataFrame) -> DataFrame:
         F.count_distinct(F.when(ptp, F.col("caseid2"))).alias("ptp_debtors"),
         F.sum(F.when(ptp, amount_value(F.col("ptpamount")))).alias("ptp_amount"),
     )
+
+
+def collector_ptp_followups(fact: DataFrame, as_of) -> DataFrame:
+    """Promise-to-pay calls per collector, and those due for follow-up.
+
+    A promise is a call with substatus ``PTP`` (any case, spaces ignored), a
+    case id and a promised date that parses as ``YYYY-MM-DD``. It is due for
+    follow-up when the promised date is before ``as_of`` and no later call to
+    the same case exists (call time = call date plus time of day, midnight
+    when the time is missing). The latest call per case is an aggregate,
+    joined back on the case, so a case with a very long call history is
+    combined map-side rather than sorted in one task.
+    """
+    call_time = F.try_to_timestamp(
+        F.concat_ws(" ", F.col("calldate").cast("string"), F.coalesce(F.col("timedate"), F.lit("00:00:00"))),
+        F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]"),
+    ).cast("timestamp_ntz")
+    calls_with_time = fact.select("userid", "caseid2", "substatus", "ptpdate", call_time.alias("call_time"))
+    latest = (
+        calls_with_time.where(F.col("caseid2").isNotNull())
+        .groupBy(F.col("caseid2").alias("l_case"))
+        .agg(F.max("call_time").alias("last_call"))
+    )
+    promised = F.try_to_date(F.col("ptpdate"), "yyyy-MM-dd")
+    promises = calls_with_time.where(
+        (F.upper(F.trim(F.col("substatus"))) == "PTP") & F.col("caseid2").isNotNull() & promised.isNotNull()
+        & F.col("ptpdate").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    ).withColumn("promised", promised)
+    due = (F.col("promised") < F.lit(str(as_of)).cast("date")) & ~F.coalesce(
+        F.col("last_call") > F.col("call_time"), F.lit(False)
+    )
+    return (
+        promises.join(latest, F.col("caseid2") == F.col("l_case"), "left")
+        .groupBy("userid")
+        .agg(F.count(F.lit(1)).alias("ptp_calls"), F.count_if(due).alias("followups_due"))
+    )

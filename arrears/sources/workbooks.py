@@ -2,8 +2,8 @@
 sheet into rows of text cells on the executors.
 
 Listing reads only file metadata (the ``binaryFile`` source skips the bytes
-when ``content`` is not selected). Decoding spreads the files over tasks, one
-file per task, and runs a small Office Open XML reader on each: shared and
+when ``content`` is not selected). Decoding reads each file as its own split,
+one file per task with no shuffle of file bytes, and runs a small Office Open XML reader on each: shared and
 inline strings, sparse cells, first sheet only. A file that is not a readable
 workbook yields one row with NULL ``row_number`` and ``cells`` instead of
 failing the job.
@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +33,11 @@ DECODED_SCHEMA = T.StructType(
     ]
 )
 
+# The decoder runs in Python workers. Shipping this module's functions by
+# value lets the workers run it without the package being installed there;
+# it depends only on the standard library and pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -133,28 +140,33 @@ def decode_files(spark: SparkSession, files: DataFrame, root: str, out_folder: s
     into ``out_folder`` and return the decoded rows (``DECODED_SCHEMA``),
     paths relative to ``root``.
 
-    The decoded rows are written once so that later steps do not decode
-    again. Arrow batches hold one file each here, since every record carries
-    a whole workbook.
+    For this job each file is its own input split (the per-file open cost is
+    raised to the split size), so every task decodes one workbook and no file
+    bytes are shuffled; Arrow batches hold one file each. The decoded rows are
+    written once so that later steps do not decode again.
     """
     listed = _relative(files.select("path", "modificationTime", "content"), spark, root)
-    n_files = max(1, listed.select("file").count())
-    batch_key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    previous = spark.conf.get(batch_key, None)
-    spark.conf.set(batch_key, "1")
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    settings = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+        "spark.sql.files.openCostInBytes": split,
+    }
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         (
             listed.select("path", "uploaded_at", "content")
-            .repartitionByRange(n_files, "path")
             .mapInPandas(_decode_batches, DECODED_SCHEMA)
             .write.mode("overwrite")
             .parquet(out_folder)
         )
     finally:
-        if previous is None:
-            spark.conf.unset(batch_key)
-        else:
-            spark.conf.set(batch_key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     return spark.read.schema(DECODED_SCHEMA).parquet(out_folder)
 
 

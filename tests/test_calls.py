@@ -212,3 +212,24 @@ def test_promise_to_pay_amounts(spark):
     out = calls.promise_to_pay_daily(spark.createDataFrame(rows, CALL_RESULT_SCHEMA)).collect()[0]
     assert (out["calls"], out["ptp_calls"], out["ptp_debtors"]) == (4, 3, 2)
     assert str(out["ptp_amount"]) == "1975000.50"
+
+
+def test_ptp_followups(spark):
+    def call(user, case, sub, day, ptp, time="10:00:00"):
+        r = {c: None for c in CALL_RESULT_COLUMNS}
+        r.update(userid=user, caseid2=case, substatus=sub, calldate=dt.date(2026, *day), timedate=time, ptpdate=ptp,
+                 filename="f.csv", created_at=RUN)
+        return tuple(r[c] for c in CALL_RESULT_COLUMNS)
+
+    rows = [
+        call("A", "c1", "PTP", (4, 1), "2026-04-05"),
+        call("B", "c1", "BUSY", (4, 10), None),            # a later call: c1's promise is followed up
+        call("A", "c2", "ptp ", (5, 1), "2026-05-03"),      # promise passed, no later call: due
+        call("A", "c2", "NO ANSWER", (5, 1), None, "09:00:00"),  # earlier the same day: not later
+        call("A", "c3", "PTP", (5, 2), "2026-12-01"),       # promised date not reached yet
+        call("A", "c4", "PTP", (5, 2), "N/A"),              # no promised date: not a promise
+    ]
+    fact = spark.createDataFrame(rows, CALL_RESULT_SCHEMA)
+    got = {r["userid"]: (r["ptp_calls"], r["followups_due"])
+           for r in calls.collector_ptp_followups(fact, dt.date(2026, 10, 1)).collect()}
+    assert got == {"A": (3, 1)}
