@@ -149,10 +149,15 @@ class TableStore:
         self.fs.write_text(f"{folder}/{APPLIED_MARKER}", "")
 
     def replace_partitions(self, layer: str, table: str, df: DataFrame, key: str) -> None:
-        """Overwrite only the ``key`` partitions present in ``df``; others stay."""
+        """Overwrite only the ``key`` partitions present in ``df``; others stay.
+
+        The rows are rebalanced on ``key``: adaptive execution groups each key's
+        rows into few files but splits a key holding a large share of the rows
+        over several tasks, all writing into that key's folder.
+        """
         data = f"{self.location(layer, table)}/data"
         (
-            df.repartition(key)
+            df.hint("rebalance", key)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(key)
