@@ -14,7 +14,8 @@ refresh stored.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,22 +116,35 @@ def build_gold(store: TableStore, table: str) -> DataFrame:
     return publish(store, "gold", table, _gold_builders(*_stored(store))[table]())
 
 
-def refresh_warehouse(spark: SparkSession, source: OperationalSource, store: TableStore) -> DataFrame:
+def _write_all(jobs: list[tuple[str, str, Callable[[], DataFrame]]], parallel: int) -> list[tuple[str, str, DataFrame]]:
+    """Run independent table writes as concurrent Spark jobs; results keep the
+    given order. A failure is raised after the other writes have finished, so
+    every table is left at its previous or its new version."""
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [(layer, table, pool.submit(write)) for layer, table, write in jobs]
+        return [(layer, table, future.result()) for layer, table, future in futures]
+
+
+def refresh_warehouse(spark: SparkSession, source: OperationalSource, store: TableStore,
+                      parallel: int = 8) -> DataFrame:
     """Full rebuild: 16 snapshots, 10 silver tables, 4 gold marts.
 
+    Within a layer the writes are independent and run as ``parallel``
+    concurrent Spark jobs, so small tables do not leave the cluster idle; the
+    layers run in order, and ``dim_user_view`` after the other silver tables.
     The flow agents snapshot belongs to the agent-status job; it is taken here
     only when the warehouse has none yet. Returns one row per written table
     with its row count.
     """
-    written: list[tuple[str, str, DataFrame]] = []
-    for table in WAREHOUSE_SNAPSHOTS:
-        written.append(("bronze", table, snapshot_to_bronze(source, store, table)))
+    snapshots = [("bronze", t, partial(snapshot_to_bronze, source, store, t)) for t in WAREHOUSE_SNAPSHOTS]
     if not store.exists("bronze", "campaign_flow_agents"):
-        snapshot_to_bronze(source, store, "campaign_flow_agents")
-    for table in SILVER_TABLES:
-        written.append(("silver", table, build_silver(store, table)))
-    for table in GOLD_TABLES:
-        written.append(("gold", table, build_gold(store, table)))
+        snapshots.append(("bronze", "campaign_flow_agents",
+                          partial(snapshot_to_bronze, source, store, "campaign_flow_agents")))
+    written = [w for w in _write_all(snapshots, parallel) if w[1] in WAREHOUSE_SNAPSHOTS]
+    first_silver = [("silver", t, partial(build_silver, store, t)) for t in SILVER_TABLES if t != "dim_user_view"]
+    written += _write_all(first_silver, parallel)
+    written += [("silver", "dim_user_view", build_silver(store, "dim_user_view"))]
+    written += _write_all([("gold", t, partial(build_gold, store, t)) for t in GOLD_TABLES], parallel)
     # One plan over the versions just written; Parquet answers each count from
     # file footers.
     counts = [

@@ -27,7 +27,7 @@ def _earlier_copies(cells: Column, h: Column, i: Column) -> Column:
 
 
 def normalized_headers(cells: Column) -> Column:
-    """Header texts as the contract matches them: the second exact occurrence
+    """Header texts as they are matched: the second exact occurrence
     of a text gets ``.1`` appended (the third ``.2``), then all are upper-cased,
     untrimmed. ``USERID`` twice gives ``USERID, USERID.1``; ``USERID`` and
     ``userid`` give two ``USERID`` and no ``USERID.1``."""

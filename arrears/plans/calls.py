@@ -112,7 +112,7 @@ def validate_workbooks(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
 def conform_rows(rows: DataFrame, accepted: DataFrame, run_time, keep_row_number: bool = False) -> DataFrame:
     """Data rows of the accepted workbooks in the 25-column call-result layout.
 
-    Each contract column takes the cell under its header by position; ``tl``
+    Each report column takes the cell under its header by position; ``tl``
     is NULL when the workbook has no TL column and extra columns are dropped.
     Text is kept verbatim (an empty cell becomes NULL), ``calldate`` is parsed
     as a date, and every row is stamped with the run time. Repeated rows stay.

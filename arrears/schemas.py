@@ -2,7 +2,7 @@
 
 Operational tables all start with the same audit envelope; the snapshot
 copies that envelope and then a fixed list of business columns per table.
-The call-report feed has a 23-header workbook contract and a 25-column
+The call-report feed has a 23-header workbook layout and a 25-column
 typed layout shared by the converted CSV files, the bronze log and the fact.
 """
 
@@ -108,7 +108,7 @@ REQUIRED_CALL_HEADERS = [h for h in CALL_REPORT_HEADERS if h not in OPTIONAL_CAL
 
 
 def call_column_name(header: str) -> str:
-    """Typed column that holds a contract header: lower case, no dot."""
+    """Typed column that holds a report header: lower case, no dot."""
     return header.lower().replace(".", "")
 
 

@@ -28,7 +28,6 @@ from arrears.sinks.fs import HadoopFS
 
 COMMIT_MARKER = "_COMMITTED"
 APPLIED_MARKER = "_APPLIED"
-LAYERS = ("bronze", "silver", "gold", "ops")
 
 
 def _version_name() -> str:

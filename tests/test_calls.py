@@ -20,7 +20,7 @@ HEADERS = [h.split(".")[0] for h in CALL_REPORT_HEADERS]  # USERID typed twice
 
 
 def record(**values):
-    """One data row in contract header order; unspecified cells are plain values."""
+    """One data row in report header order; unspecified cells are plain values."""
     base = {h: f"{h.lower()}-v" for h in CALL_REPORT_HEADERS}
     base.update({"CALLDATE": "2026-04-30", "TIMEDATE": "10:11:12"})
     base.update(values)
