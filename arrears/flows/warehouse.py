@@ -116,7 +116,7 @@ def build_gold(store: TableStore, table: str) -> DataFrame:
     return publish(store, "gold", table, _gold_builders(*_stored(store))[table]())
 
 
-def _write_all(jobs: list[tuple[str, str, Callable[[], DataFrame]]], parallel: int) -> list[tuple[str, str, DataFrame]]:
+def write_concurrently(jobs: list[tuple[str, str, Callable[[], DataFrame]]], parallel: int) -> list[tuple[str, str, DataFrame]]:
     """Run independent table writes as concurrent Spark jobs; results keep the
     given order. A failure is raised after the other writes have finished, so
     every table is left at its previous or its new version."""
@@ -140,11 +140,11 @@ def refresh_warehouse(spark: SparkSession, source: OperationalSource, store: Tab
     if not store.exists("bronze", "campaign_flow_agents"):
         snapshots.append(("bronze", "campaign_flow_agents",
                           partial(snapshot_to_bronze, source, store, "campaign_flow_agents")))
-    written = [w for w in _write_all(snapshots, parallel) if w[1] in WAREHOUSE_SNAPSHOTS]
+    written = [w for w in write_concurrently(snapshots, parallel) if w[1] in WAREHOUSE_SNAPSHOTS]
     first_silver = [("silver", t, partial(build_silver, store, t)) for t in SILVER_TABLES if t != "dim_user_view"]
-    written += _write_all(first_silver, parallel)
+    written += write_concurrently(first_silver, parallel)
     written += [("silver", "dim_user_view", build_silver(store, "dim_user_view"))]
-    written += _write_all([("gold", t, partial(build_gold, store, t)) for t in GOLD_TABLES], parallel)
+    written += write_concurrently([("gold", t, partial(build_gold, store, t)) for t in GOLD_TABLES], parallel)
     # One plan over the versions just written; Parquet answers each count from
     # file footers.
     counts = [

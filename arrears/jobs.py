@@ -11,10 +11,11 @@ their DataFrame unwritten.
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.flows.warehouse import publish
+from arrears.flows.warehouse import publish, write_concurrently
 from arrears.plans import assignments, gold, messages, silver
 from arrears.session import configure, shared_dir
 from arrears.sinks.table_store import TableStore
@@ -143,7 +144,10 @@ def dim_user_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visibility table, built after the other dimensions; replaces ``silver.dim_user_view``."""
     store = warehouse_for(spark, source_dir)
     d = _dims_for_view(spark, source_dir)
-    stored = {k: publish(store, "silver", f"dim_{k}", v) for k, v in d.items()}
+    written = write_concurrently(
+        [("silver", k, partial(publish, store, "silver", f"dim_{k}", v)) for k, v in d.items()], len(d)
+    )
+    stored = {k: df for _, k, df in written}
     view = silver.dim_user_view(stored["roles"], stored["users"], stored["companies"], stored["campaigns"])
     return publish(store, "silver", "dim_user_view", view)
 
@@ -161,9 +165,12 @@ def mv_waba_chat(spark: SparkSession, source_dir: str) -> DataFrame:
     store = warehouse_for(spark, source_dir)
     _, t = _tables(spark, source_dir)
     d = _dims_for_view(spark, source_dir)
-    view = publish(store, "silver", "dim_user_view",
-                   silver.dim_user_view(d["roles"], d["users"], d["companies"], d["campaigns"]))
-    chats = publish(store, "silver", "dim_waba_chat", silver.dim_waba_chat(t("wa_chats"), t("users"), t("wa_chat_rooms")))
+    view_df = silver.dim_user_view(d["roles"], d["users"], d["companies"], d["campaigns"])
+    chats_df = silver.dim_waba_chat(t("wa_chats"), t("users"), t("wa_chat_rooms"))
+    (_, _, view), (_, _, chats) = write_concurrently([
+        ("silver", "dim_user_view", partial(publish, store, "silver", "dim_user_view", view_df)),
+        ("silver", "dim_waba_chat", partial(publish, store, "silver", "dim_waba_chat", chats_df)),
+    ], 2)
     return publish(store, "gold", "mv_waba_chat", gold.mv_waba_chat(view, d["campaigns"], chats))
 
 
