@@ -5,8 +5,9 @@ Three write styles cover every table the jobs produce:
 * ``replace`` swaps a whole table. The rows go to a new version folder and
   become visible only once a commit marker is written, so a failed write
   leaves the previous version readable and a rerun simply writes again.
-* ``append`` adds one batch, keyed by a batch id. Rewriting the same batch id
-  replaces that batch, which makes a retried append idempotent.
+* ``append`` adds one batch, keyed by a batch id. Each attempt writes a fresh
+  folder that counts once committed, and a committed batch id is never written
+  again, which makes a retried append idempotent.
 * ``replace_partitions`` rewrites only the partitions (for example the files
   of a call report) that a batch touches. The batch is staged first and kept
   until the rewrite succeeded, so an interrupted rewrite can be reapplied.
@@ -97,7 +98,7 @@ class TableStore:
         if latest is not None:
             folder = f"{loc}/versions/{latest}"
             return self._read_folders([folder], self._schema_of(folder))
-        batches = self._committed(f"{loc}/batches")
+        batches = self._committed_batches(f"{loc}/batches")
         if batches:
             folders = [f"{loc}/batches/{b}" for b in batches]
             return self._read_folders(folders, self._schema_of(folders[-1]))
@@ -107,17 +108,43 @@ class TableStore:
 
     # -------------------------------------------------------------- appends
     def append(self, layer: str, table: str, df: DataFrame, batch_id: str) -> str:
-        """Add ``df`` as batch ``batch_id``; writing the same id again replaces that batch."""
-        if not batch_id or "/" in batch_id:
+        """Add ``df`` as batch ``batch_id``, once.
+
+        Each attempt writes a fresh folder that counts only once its commit
+        marker exists; a batch id already committed is not written again, and
+        an attempt that died before committing is ignored, never deleted.
+        """
+        if not batch_id or "/" in batch_id or "~" in batch_id:
             raise ValueError(f"invalid batch id {batch_id!r}")
-        folder = f"{self.location(layer, table)}/batches/batch={batch_id}"
-        df.write.mode("overwrite").parquet(folder)
+        existing = self._batch_folder(layer, table, batch_id)
+        if existing is not None:
+            return existing
+        folder = f"{self.location(layer, table)}/batches/batch={batch_id}~{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(folder)
         self.fs.write_text(f"{folder}/{COMMIT_MARKER}", df.schema.json())
         return folder
 
+    def _batch_folder(self, layer: str, table: str, batch_id: str, area: str = "batches") -> str | None:
+        """The committed attempt folder of a batch, if any (the first by name)."""
+        base = f"{self.location(layer, table)}/{area}"
+        prefix = f"batch={batch_id}~" if area == "batches" else f"{batch_id}~"
+        for name in self.fs.list_names(base, dirs_only=True):
+            if name.startswith(prefix) and self.fs.exists(f"{base}/{name}/{COMMIT_MARKER}"):
+                return f"{base}/{name}"
+        return None
+
+    def _committed_batches(self, base: str, prefix: str = "") -> list[str]:
+        """One committed attempt folder per batch id, in batch order."""
+        chosen: dict[str, str] = {}
+        for name in self._committed(base):
+            batch = name.split("~", 1)[0]
+            if batch.startswith(prefix) and batch not in chosen:
+                chosen[batch] = name
+        return [chosen[b] for b in sorted(chosen)]
+
     def has_batch(self, layer: str, table: str, batch_id: str) -> bool:
         """Whether batch ``batch_id`` of an appended table is committed."""
-        return self.fs.exists(f"{self.location(layer, table)}/batches/batch={batch_id}/{COMMIT_MARKER}")
+        return self._batch_folder(layer, table, batch_id) is not None
 
     def read_or_empty(self, layer: str, table: str, schema: T.StructType) -> DataFrame:
         if self.exists(layer, table):
@@ -126,26 +153,38 @@ class TableStore:
 
     # --------------------------------------------------- partition rewrites
     def stage(self, layer: str, table: str, df: DataFrame, batch_id: str) -> str:
-        """Persist a batch before it is applied; it stays until applied."""
-        folder = f"{self.location(layer, table)}/_staging/{batch_id}"
-        df.write.mode("overwrite").parquet(folder)
+        """Persist a batch before it is applied; it stays until applied. A
+        batch id already staged keeps its first committed content."""
+        if not batch_id or "/" in batch_id or "~" in batch_id:
+            raise ValueError(f"invalid batch id {batch_id!r}")
+        existing = self._batch_folder(layer, table, batch_id, "_staging")
+        if existing is not None:
+            return existing
+        folder = f"{self.location(layer, table)}/_staging/{batch_id}~{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(folder)
         self.fs.write_text(f"{folder}/{COMMIT_MARKER}", df.schema.json())
         return folder
 
     def staged_batches(self, layer: str, table: str, pending_only: bool = True) -> list[str]:
-        folder = f"{self.location(layer, table)}/_staging"
-        names = self._committed(folder)
+        """Ids of committed staged batches (not yet applied ones by default)."""
+        base = f"{self.location(layer, table)}/_staging"
+        names = self._committed_batches(base)
         if pending_only:
-            names = [n for n in names if not self.fs.exists(f"{folder}/{n}/{APPLIED_MARKER}")]
-        return names
+            names = [n for n in names if not self.fs.exists(f"{base}/{n}/{APPLIED_MARKER}")]
+        return [n.split("~", 1)[0] for n in names]
+
+    def _staged_folder(self, layer: str, table: str, batch_id: str) -> str:
+        folder = self._batch_folder(layer, table, batch_id, "_staging")
+        if folder is None:
+            raise FileNotFoundError(f"no staged batch {batch_id!r} for {layer}.{table}")
+        return folder
 
     def read_staged(self, layer: str, table: str, batch_id: str) -> DataFrame:
-        folder = f"{self.location(layer, table)}/_staging/{batch_id}"
+        folder = self._staged_folder(layer, table, batch_id)
         return self._read_folders([folder], self._schema_of(folder))
 
     def mark_applied(self, layer: str, table: str, batch_id: str) -> None:
-        folder = f"{self.location(layer, table)}/_staging/{batch_id}"
-        self.fs.write_text(f"{folder}/{APPLIED_MARKER}", "")
+        self.fs.write_text(f"{self._staged_folder(layer, table, batch_id)}/{APPLIED_MARKER}", "")
 
     def replace_partitions(self, layer: str, table: str, df: DataFrame, key: str) -> None:
         """Overwrite only the ``key`` partitions present in ``df``; others stay.

@@ -14,6 +14,7 @@ from __future__ import annotations
 import io
 import re
 import sys
+import uuid
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
@@ -137,8 +138,8 @@ def _relative(files: DataFrame, spark: SparkSession, root: str) -> DataFrame:
 
 def decode_files(spark: SparkSession, files: DataFrame, root: str, out_folder: str) -> DataFrame:
     """Decode a ``binaryFile`` DataFrame (path, modificationTime, content)
-    into ``out_folder`` and return the decoded rows (``DECODED_SCHEMA``),
-    paths relative to ``root``.
+    into a new folder below ``out_folder`` and return the decoded rows
+    (``DECODED_SCHEMA``), paths relative to ``root``.
 
     For this job each file is its own input split (the per-file open cost is
     raised to the split size), so every task decodes one workbook and no file
@@ -146,6 +147,7 @@ def decode_files(spark: SparkSession, files: DataFrame, root: str, out_folder: s
     written once so that later steps do not decode again.
     """
     listed = _relative(files.select("path", "modificationTime", "content"), spark, root)
+    target = f"{out_folder.rstrip('/')}/decoded-{uuid.uuid4().hex[:12]}"
     split = spark.conf.get("spark.sql.files.maxPartitionBytes")
     settings = {
         "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
@@ -158,8 +160,8 @@ def decode_files(spark: SparkSession, files: DataFrame, root: str, out_folder: s
         (
             listed.select("path", "uploaded_at", "content")
             .mapInPandas(_decode_batches, DECODED_SCHEMA)
-            .write.mode("overwrite")
-            .parquet(out_folder)
+            .write.mode("errorifexists")
+            .parquet(target)
         )
     finally:
         for key, value in previous.items():
@@ -167,7 +169,7 @@ def decode_files(spark: SparkSession, files: DataFrame, root: str, out_folder: s
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-    return spark.read.schema(DECODED_SCHEMA).parquet(out_folder)
+    return spark.read.schema(DECODED_SCHEMA).parquet(target)
 
 
 def decode_workbooks(spark: SparkSession, root: str, out_folder: str, files: list[str] | None = None) -> DataFrame:
