@@ -13,7 +13,6 @@ execution splits a workbook that holds a large share of all rows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +23,7 @@ from arrears.functions.calls import (
 from arrears.schemas import (
     CALL_REPORT_HEADERS, CALL_RESULT_COLUMNS, CALL_RESULT_SCHEMA, REQUIRED_CALL_HEADERS, call_column_name,
 )
+from arrears.session import ensure_checkpoint_dir
 
 WORKBOOK_EXTENSION = ".xlsx"
 
@@ -207,9 +207,11 @@ def load_call_csv(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, Dat
     if not paths:
         return spark.createDataFrame([], CALL_RESULT_SCHEMA), spark.createDataFrame([], bad_schema)
     schema = T.StructType(CALL_RESULT_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType())])
-    # Persisting the parsed rows parses every column of every record, so a bad
-    # value anywhere marks its file; Spark also requires this before the
-    # corrupt-record column may be queried on its own.
+    # The parsed rows are checkpointed to the shared folder: every column of
+    # every record is parsed, so a bad value anywhere marks its file (Spark
+    # also requires materialising before the corrupt-record column is queried
+    # on its own), and the result survives the loss of an executor.
+    ensure_checkpoint_dir(spark)
     raw = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
@@ -219,7 +221,7 @@ def load_call_csv(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, Dat
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .csv(paths)
         .withColumn("file", F.col("_metadata.file_path"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint(eager=True)
     )
     bad = raw.where(F.col("_corrupt_record").isNotNull()).select("file").distinct()
     good = raw.join(bad.withColumnRenamed("file", "bad_file"), F.col("file") == F.col("bad_file"), "left_anti")
