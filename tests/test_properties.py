@@ -108,3 +108,25 @@ def test_each_processed_file_is_in_the_ledger_once(spark):
     ingest.run(rows, dt.datetime(2026, 10, 2))
     names = Counter(r["filename"] for r in ingest.ledger().collect())
     assert set(names) == {f"callreport_{i}.csv" for i in range(6)} and set(names.values()) == {1}
+
+
+def test_campaign_window_compliance_by_hand(spark):
+    def at(h, m):
+        return dt.datetime(2026, 3, 2, h, m, 0)
+
+    campaigns = table(spark, "campaigns", [
+        {"id": 1, "daily_start_time": "8:00", "daily_end_time": "17:30:00"},    # H:MM start is valid
+        {"id": 2, "daily_start_time": "08:00:00", "daily_end_time": "24:30:00"},  # malformed end
+        {"id": 3, "daily_start_time": "22:00:00", "daily_end_time": "06:00:00"},  # runs over midnight
+    ])
+    details = table(spark, "wa_campaign_details", [{"id": 10, "campaign_id": 1}, {"id": 20, "campaign_id": 2},
+                                                   {"id": 30, "campaign_id": 3}])
+    sends = [(10, at(7, 59)), (10, at(8, 0)), (10, at(17, 30)), (10, at(17, 31)), (20, at(12, 0)),
+             (30, at(23, 0)), (30, at(5, 0)), (30, at(12, 0))]
+    chats = table(spark, "wa_chats", [
+        {"id": i, "is_self": 1, "user_id": 7, "wa_campaign_detail_id": d, "sent_timestamp": ts}
+        for i, (d, ts) in enumerate(sends)
+    ] + [{"id": 99, "is_self": 0, "user_id": None, "wa_campaign_detail_id": 10, "sent_timestamp": at(3, 0)}])
+    got = {r["campaign_id"]: (r["messages"], r["outside_window"])
+           for r in messages.campaign_window_compliance(chats, details, campaigns).collect()}
+    assert got == {1: (4, 2), 2: (1, None), 3: (3, 1)}
