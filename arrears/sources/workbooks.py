@@ -136,6 +136,13 @@ def _relative(files: DataFrame, spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def decoded_rows(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
+    """The decode plan: each file's first sheet as rows, paths relative to
+    ``root``. Narrow from the scan to the output: no file bytes are shuffled."""
+    listed = _relative(files.select("path", "modificationTime", "content"), spark, root)
+    return listed.select("path", "uploaded_at", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+
+
 def decode_files(spark: SparkSession, files: DataFrame, root: str, out_folder: str) -> DataFrame:
     """Decode a ``binaryFile`` DataFrame (path, modificationTime, content)
     into a new folder below ``out_folder`` and return the decoded rows
@@ -146,7 +153,6 @@ def decode_files(spark: SparkSession, files: DataFrame, root: str, out_folder: s
     bytes are shuffled; Arrow batches hold one file each. The decoded rows are
     written once so that later steps do not decode again.
     """
-    listed = _relative(files.select("path", "modificationTime", "content"), spark, root)
     target = f"{out_folder.rstrip('/')}/decoded-{uuid.uuid4().hex[:12]}"
     split = spark.conf.get("spark.sql.files.maxPartitionBytes")
     settings = {
@@ -157,12 +163,7 @@ def decode_files(spark: SparkSession, files: DataFrame, root: str, out_folder: s
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
-        (
-            listed.select("path", "uploaded_at", "content")
-            .mapInPandas(_decode_batches, DECODED_SCHEMA)
-            .write.mode("errorifexists")
-            .parquet(target)
-        )
+        decoded_rows(spark, files, root).write.mode("errorifexists").parquet(target)
     finally:
         for key, value in previous.items():
             if value is None:

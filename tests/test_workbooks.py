@@ -6,7 +6,7 @@ import io
 import zipfile
 
 from arrears.session import fresh_folder
-from arrears.sources.workbooks import decode_workbooks, list_drop, read_first_sheet
+from arrears.sources.workbooks import decode_workbooks, decoded_rows, list_drop, read_first_sheet
 
 NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -51,3 +51,10 @@ def test_decode_spreads_files_and_reports_unreadable(spark, tmp_path):
                    ("drops/good.xlsx", 3, (None, "0812", "42"))]
     listed = {r["path"] for r in list_drop(spark, str(tmp_path), "*.xlsx").collect()}
     assert listed == {"drops/good.xlsx", "drops/broken.xlsx"}
+
+
+def test_decode_plan_does_not_shuffle_file_bytes(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(SAMPLE)
+    files = spark.read.format("binaryFile").load(str(tmp_path))
+    plan = decoded_rows(spark, files, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "MapInPandas" in plan
