@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,7 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Every executor must reach it, so jobs stage tables and keep stream
-    progress there. It is read from the session; a job never invents one.
+    progress there. It is read from the session. Only a session whose executors
+    all run inside this process gets a folder of its own where none is set.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
@@ -41,6 +44,9 @@ def shared_dir(spark: SparkSession) -> str:
             value = spark.sparkContext.getCheckpointDir()
         except Exception:
             value = None
+    if not value and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        value = tempfile.mkdtemp(prefix="arrears-shared-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
