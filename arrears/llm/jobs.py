@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm import decontaminate, packing, pages, quality, simhash, toxicity, wavelet
+from arrears.llm import decontaminate, embeddings, licences, packing, pages, quality, simhash, toxicity, wavelet
 from arrears.llm.text import read_vocabulary, text_session
 from arrears.llm.training import remainder
 from arrears.session import fresh_folder
@@ -94,3 +94,14 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """page_id, url, main text and its length of every page."""
     return pages.extract_main_text(table(spark, folder, "pages"))
+
+
+def group_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """vec_id, n_links, component_id and kept of every vector."""
+    return embeddings.near_duplicates(table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, licence, similarity and number of notices of every document that carries a licence."""
+    docs = table(spark, folder, "documents")
+    return licences.scan(docs, licences.templates(spark))
