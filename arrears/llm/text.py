@@ -58,84 +58,75 @@ def sent_if_small(df: DataFrame, purpose: str) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MOST_SENT else stored
 
 
+class WordIds(dict):
+    """Word -> its token ids as little-endian 32-bit bytes, computed when first asked for.
+
+    Most words are letters with at most a comma or full stop behind them; those
+    go straight to the vocabulary's merge rules. The tokenizer lower-cases letter
+    by letter, so a word with a capital sigma takes the general way.
+    """
+
+    def __init__(self, tokenizer, spelling):
+        super().__init__()
+        self.tokenizer, self._spelling = tokenizer, spelling
+        self._merges = tokenizer.model.tokenize
+        self._letters: dict[str, str] = {}
+        self.chars = 0
+
+    def general(self, text: str) -> bytes:
+        """Ids of any text, by the whole tokenizer."""
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def _letters_only(self, word: str) -> bytes:
+        if not word.isascii():
+            for c in set(word).difference(self._letters):
+                self._letters[c] = self._spelling.pre_tokenize_str(c)[0][0]
+            word = "".join(map(self._letters.__getitem__, word))
+        return array("I", [t.id for t in self._merges(word)]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        low = word.lower()
+        if low.isalpha():
+            plain = low.isascii() or is_normalized("NFC", low) and SIGMA not in word
+            ids = self[low] if plain and low != word else self._letters_only(low) if plain else self.general(word)
+        elif low[-1] in ".," and low[:-1].isalpha() and (low.isascii() or SIGMA not in word):
+            ids = self[low[:-1]] + self[low[-1]]
+        else:
+            ids = self.general(word)
+        self.chars += len(word)
+        self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Token ids of whole texts, equal to the tokenizer's own, computed per word.
 
     For vocabularies that lower-case, drop white space, split letters from
     punctuation and spell words in the byte alphabet: a text's ids are then the
-    ids of its white-space-separated words in a row. Each distinct word goes
-    through the tokenizers library once and is remembered as little-endian
-    32-bit ids; memory is bounded by ``most_chars`` remembered characters.
+    ids of its white-space-separated words in a row. Words' ids are remembered;
+    memory is bounded by ``most_chars`` remembered characters.
     """
 
     def __init__(self, spec: str, most_chars: int = 12_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
-        self._tokenizer = Tokenizer.from_str(spec)
-        self._spelling = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._letters: dict[str, str] = {}
+        self._parts = Tokenizer.from_str(spec), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._most = most_chars
-        self._held = 0
-        self._ids: dict[str, bytes] = {}
+        self._ids = WordIds(*self._parts)
         probe = "One Étude, two\n2nd words' ends."
-        if self.encode(probe) != self._encode([probe])[0]:
+        if self.encode(probe) != self._ids.general(probe):
             raise ValueError("this vocabulary does not encode texts word by word")
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
-
-    def _encode_letters(self, word: str) -> bytes:
-        """Ids of a lower-case, composed word of letters only."""
-        if not word.isascii():
-            for c in set(word).difference(self._letters):
-                self._letters[c] = self._spelling.pre_tokenize_str(c)[0][0]
-            word = "".join(map(self._letters.__getitem__, word))
-        return array("I", [t.id for t in self._tokenizer.model.tokenize(word)]).tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of new words.
-
-        Most are letters with at most a comma or full stop behind them; those go
-        straight to the vocabulary's merge rules. The tokenizer lower-cases letter
-        by letter, so a word with a capital sigma takes the general way.
-        """
-        if self._held > self._most:
-            self._ids, self._held = {}, 0
-        ids, general = self._ids, []
-        for word in words:
-            if word in ids:
-                continue
-            self._held += len(word)
-            low = word.lower()
-            stem, mark = (low[:-1], low[-1]) if low[-1] in ".," else (low, "")
-            if not stem.isalpha() or SIGMA in word or not is_normalized("NFC", stem):
-                general.append(word)
-                continue
-            if stem not in ids:
-                ids[stem] = self._encode_letters(stem)
-            if mark:
-                if mark not in ids:
-                    ids[mark] = self._encode([mark])[0]
-                ids[word] = ids[stem] + ids[mark]
-            else:
-                ids[word] = ids[stem]
-        if general:
-            ids.update(zip(general, self._encode(general)))
-
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers; none for NULL."""
         if not text:
             return b""
         if ODD_SPACE.search(text):
-            return self._encode([text])[0]
-        words = text.split()
-        try:
-            return b"".join(map(self._ids.__getitem__, words))
-        except KeyError:
-            self._learn(set(words))
-            return b"".join(map(self._ids.__getitem__, words))
+            return self._ids.general(text)
+        if self._ids.chars > self._most:
+            self._ids = WordIds(*self._parts)
+        return b"".join(map(self._ids.__getitem__, text.split()))
 
 
 _ENCODERS: dict[str, WordEncoder] = {}

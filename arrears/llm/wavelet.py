@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from arrears.llm.text import encoder_for
 
-#: Tokens of one shard, about; a longer document is a shard of its own.
-SHARD_TOKENS = 2_000_000
+#: Tokens of one shard, about: a plane is worked on within a core's cache. A longer document is a shard of its own.
+SHARD_TOKENS = 250_000
 #: Bits between two stored counts of ones.
 STEP = 512
 
@@ -38,16 +38,17 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray, digits: int) -> WaveletMatrix:
-        a = ids.astype(np.uint16 if digits <= 16 else np.uint32)
+        kind = np.uint16 if digits <= 16 else np.uint32
+        a = ids.astype(kind)
         planes, ones = [], []
         for k in range(digits - 1, -1, -1):
-            bits = (a >> k & 1).view(np.uint16 if digits <= 16 else np.uint32).astype(bool)
+            bits = (a & kind(1 << k)) != 0
             packed = np.zeros(-(-len(a) // STEP) * STEP // 8, np.uint8)
             packed[: -(-len(a) // 8)] = np.packbits(bits, bitorder="little")
             planes.append(packed)
             per_step = np.bitwise_count(packed.view(np.uint64)).reshape(-1, STEP // 64).sum(axis=1)
             ones.append(np.r_[0, np.cumsum(per_step)].astype("<u4"))
-            a = np.concatenate([a[~bits], a[bits]])
+            a = np.concatenate([np.compress(~bits, a), np.compress(bits, a)])
         return cls(len(ids), planes, ones)
 
     def _rank(self, level: int, i: int) -> int:
@@ -106,9 +107,9 @@ class WaveletMatrix:
         value = np.zeros(self.n, kind)
         for k, plane in enumerate(reversed(self.planes)):
             bits = np.unpackbits(plane, count=self.n, bitorder="little").view(bool)
-            zeros = self.n - int(np.count_nonzero(bits))
+            one, zero = np.flatnonzero(bits), np.flatnonzero(~bits)
             above = np.empty(self.n, kind)
-            above[~bits], above[bits] = value[:zeros], value[zeros:] | kind(1 << k)
+            above[zero], above[one] = value[: len(zero)], value[len(zero) :] | kind(1 << k)
             value = above
         return value.astype("<u4")
 
