@@ -107,7 +107,7 @@ class Grammar:
         try:
             symbols = bytes(map(seen.__getitem__, tokens))
         except KeyError:
-            if len(seen) > 500_000:
+            if len(seen) > 200_000:
                 seen.clear()
             seen.update({t: self.symbol(t)[0] for t in set(tokens)})
             symbols = bytes(map(seen.__getitem__, tokens))
