@@ -31,6 +31,7 @@ from arrears.plans import calls
 from arrears.schemas import CALL_RESULT_COLUMNS, CALL_RESULT_SCHEMA, LEDGER_SCHEMA
 from arrears.session import configure
 from arrears.sinks.table_store import TableStore
+from arrears.sources.workbooks import decode_workbooks, list_drop
 
 LOG = ("bronze", "call_results")
 LEDGER = ("ops", "call_ledger")
@@ -172,3 +173,21 @@ class CallIngest:
         if run_id is not None:
             self.complete(run_id)
         return self.fact_or_empty()
+
+    def pending_files(self, files: DataFrame) -> list[str]:
+        """Full paths of the listed files (file, path, uploaded_at) that a run has yet to read.
+
+        Only names are collected: the file source opens files by name, and a known
+        file must not be opened.
+        """
+        listed = files.where(calls.in_drop(F.col("path"), self.prefix)).withColumn("filename", calls.csv_filename(F.col("path")))
+        chosen = calls.pending_workbooks(listed, self.ledger()).select(F.col("path").alias("chosen"))
+        return [r["file"] for r in listed.join(chosen, F.col("path") == F.col("chosen"), "left_semi").select("file").collect()]
+
+    def run_drop(self, root: str, run_time) -> DataFrame:
+        """List the drop folder, decode only workbooks that no earlier run took, and ingest them; returns the fact."""
+        self.resume()
+        new = self.pending_files(list_drop(self.spark, root, "*.xlsx"))
+        if new:
+            self.run(decode_workbooks(self.spark, root, f"{self.store.root}/ops/decoded", new), run_time)
+        return self.fact_or_empty()

@@ -7,9 +7,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Full-string patterns of the typed call-report values.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?$"
+# Full-string patterns of the typed call-report values; \z, unlike $, allows no line break behind them.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"
 
 
 def basename(path: Column) -> Column:
@@ -59,7 +59,7 @@ def is_valid_time_text(text: Column) -> Column:
 
 
 # Daily campaign hours: H:MM or HH:MM, optional :SS, hour 0-23.
-DAILY_TIME_PATTERN = r"^([0-9]{1,2}):([0-5][0-9])(:([0-5][0-9]))?$"
+DAILY_TIME_PATTERN = r"^([0-9]{1,2}):([0-5][0-9])(:([0-5][0-9]))?\z"
 
 
 def daily_time_seconds(text: Column) -> Column:

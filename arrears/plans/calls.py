@@ -72,7 +72,8 @@ def _data_rows(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
 def validate_workbooks(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Accept or reject each workbook of ``workbooks`` as a whole.
 
-    Rejected when a required header is missing, or when any data row has a
+    Rejected when the file could not be read (it has a row without a row
+    number), when a required header is missing, or when any data row has a
     non-empty ``CALLDATE`` that is not a real ``YYYY-MM-DD`` date or a
     non-empty ``TIMEDATE`` that is not ``HH:MM:SS[.ffffff]``. Extra headers are
     allowed and header-only workbooks are accepted.
@@ -91,14 +92,17 @@ def validate_workbooks(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
             F.bool_or(time_cell.isNotNull() & ~F.coalesce(is_valid_time_text(time_cell), F.lit(False))).alias("bad_time"),
         )
     )
+    unreadable = rows.where(F.col("row_number").isNull()).select(F.col("path").alias("u_path")).distinct()
     checked = (
         workbooks.select("path", "filename")
+        .join(unreadable, F.col("path") == F.col("u_path"), "left")
         .join(hdr, F.col("path") == F.col("h_path"), "left")
         .join(flags, F.col("path") == F.col("f_path"), "left")
         .withColumn("missing", missing)
     )
     reason = (
-        F.when(F.size("missing") > 0, F.concat(F.lit("missing columns: "), F.array_join("missing", ", ")))
+        F.when(F.col("u_path").isNotNull(), F.lit("unreadable workbook"))
+        .when(F.size("missing") > 0, F.concat(F.lit("missing columns: "), F.array_join("missing", ", ")))
         .when(F.coalesce("bad_date", F.lit(False)), F.lit("invalid CALLDATE value"))
         .when(F.coalesce("bad_time", F.lit(False)), F.lit("invalid TIMEDATE value"))
     )

@@ -60,10 +60,6 @@ class HadoopFS:
         finally:
             stream.close()
 
-    def delete_own(self, path: str) -> None:
-        """Remove a folder this run created itself (staging that is no longer needed)."""
-        self._fs(path).delete(self._path(path), True)
-
     def qualify(self, path: str) -> str:
         """Fully qualified URI of a path (``file:/...`` for local folders)."""
         p = self._path(path)

@@ -165,6 +165,10 @@ class TableStore:
         self.fs.write_text(f"{folder}/{COMMIT_MARKER}", df.schema.json())
         return folder
 
+    def is_staged(self, layer: str, table: str, batch_id: str) -> bool:
+        """Whether a batch was staged and committed, applied or not."""
+        return self._batch_folder(layer, table, batch_id, "_staging") is not None
+
     def staged_batches(self, layer: str, table: str, pending_only: bool = True) -> list[str]:
         """Ids of committed staged batches (not yet applied ones by default)."""
         base = f"{self.location(layer, table)}/_staging"

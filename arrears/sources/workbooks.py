@@ -11,6 +11,7 @@ failing the job.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import sys
@@ -44,6 +45,12 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
+# Built-in number formats of spreadsheets that show dates, and those that show times only.
+_DATE_FORMATS = frozenset([*range(14, 18), 22, *range(27, 37), *range(50, 59)])
+_TIME_FORMATS = frozenset([*range(18, 22), *range(45, 48)])
+# Parts of a custom format that are shown literally: quoted or escaped text, colours and conditions.
+_LITERAL = re.compile(r'"[^"]*"|\\.|_.|\*.|\[(?![hms]+\])[^\]]*\]', re.I)
+
 
 def _column_index(ref: str) -> int:
     n = 0
@@ -69,9 +76,47 @@ def _first_sheet_name(zf: zipfile.ZipFile) -> str:
     raise KeyError("first sheet not found")
 
 
+def _temporal_styles(zf: zipfile.ZipFile) -> dict[int, str]:
+    """Cell styles that show a number as a ``date`` or a ``time``."""
+    if "xl/styles.xml" not in zf.namelist():
+        return {}
+    styles = ElementTree.fromstring(zf.read("xl/styles.xml"))
+    custom = {int(n.get("numFmtId")): _LITERAL.sub("", n.get("formatCode", "")).lower() for n in styles.iter(f"{_MAIN}numFmt")}
+    found: dict[int, str] = {}
+    formats = styles.find(f"{_MAIN}cellXfs")
+    for style, xf in enumerate(formats if formats is not None else []):
+        number = int(xf.get("numFmtId", 0))
+        code = custom.get(number, "")
+        if number in _DATE_FORMATS or "y" in code or "d" in code:
+            found[style] = "date"
+        elif number in _TIME_FORMATS or "h" in code or "s" in code:
+            found[style] = "time"
+    return found
+
+
+def _temporal_text(serial: str, kind: str, from_1904: bool) -> str:
+    """A stored day number as ``YYYY-MM-DD``, ``HH:MM:SS``, or both when a date has a time of day."""
+    seconds = round(float(serial) * 86_400)
+    days, rest = divmod(seconds, 86_400)
+    clock = f"{rest // 3600:02}:{rest // 60 % 60:02}:{rest % 60:02}"
+    if kind == "time" and days == 0:
+        return clock
+    # The 1900 system counts a 29 February 1900 that never was.
+    start = dt.date(1904, 1, 1) if from_1904 else dt.date(1899, 12, 30) if days >= 60 else dt.date(1899, 12, 31)
+    day = (start + dt.timedelta(days=days)).isoformat()
+    return f"{day} {clock}" if rest else day
+
+
 def read_first_sheet(data: bytes) -> Iterator[tuple[int, list[str | None]]]:
-    """(row number, cells) for each non-empty row of the first sheet."""
+    """(row number, cells) for each non-empty row of the first sheet.
+
+    A number shown as a date or time becomes its text, ``YYYY-MM-DD`` or
+    ``HH:MM:SS``; any other cell keeps its text as stored.
+    """
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
+        temporal = _temporal_styles(zf)
+        settings = ElementTree.fromstring(zf.read("xl/workbook.xml")).find(f"{_MAIN}workbookPr")
+        from_1904 = settings is not None and settings.get("date1904", "0") in ("1", "true")
         shared: list[str] = []
         if "xl/sharedStrings.xml" in zf.namelist():
             for _, node in ElementTree.iterparse(zf.open("xl/sharedStrings.xml")):
@@ -95,7 +140,8 @@ def read_first_sheet(data: bytes) -> Iterator[tuple[int, list[str | None]]]:
                 elif kind == "s" and v is not None:
                     values[col] = shared[int(v.text)]
                 elif v is not None:
-                    values[col] = v.text or ""
+                    shown = temporal.get(int(cell.get("s", 0))) if kind in (None, "n") and v.text else None
+                    values[col] = _temporal_text(v.text, shown, from_1904) if shown else v.text or ""
             if values:
                 width = max(values) + 1
                 yield int(row.get("r")), [values.get(i) for i in range(width)]
@@ -107,9 +153,11 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for path, stamp, content in zip(batch["path"], batch["uploaded_at"], batch["content"]):
             try:
-                out.extend((path, stamp, n, cells) for n, cells in read_first_sheet(bytes(content)))
+                # Read to the end first: a file damaged half-way must leave none of its rows.
+                rows = [(path, stamp, n, cells) for n, cells in read_first_sheet(bytes(content))]
             except Exception:
-                out.append((path, stamp, None, None))
+                rows = [(path, stamp, None, None)]
+            out.extend(rows)
         yield pd.DataFrame(out, columns=["path", "uploaded_at", "row_number", "cells"])
 
 
@@ -120,10 +168,11 @@ def list_drop(spark: SparkSession, root: str, glob: str | None = None) -> DataFr
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(root).select("path", "modificationTime", "length")
-    return _relative(files, spark, root)
+    return relative_files(files, spark, root)
 
 
-def _relative(files: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+def relative_files(files: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+    """Listed files with their full name (file), path relative to ``root`` and upload time."""
     from arrears.sinks.fs import HadoopFS
 
     base = HadoopFS(spark).qualify(root).rstrip("/") + "/"
@@ -139,7 +188,7 @@ def _relative(files: DataFrame, spark: SparkSession, root: str) -> DataFrame:
 def decoded_rows(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
     """The decode plan: each file's first sheet as rows, paths relative to
     ``root``. Narrow from the scan to the output: no file bytes are shuffled."""
-    listed = _relative(files.select("path", "modificationTime", "content"), spark, root)
+    listed = relative_files(files.select("path", "modificationTime", "content"), spark, root)
     return listed.select("path", "uploaded_at", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
