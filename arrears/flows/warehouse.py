@@ -99,6 +99,23 @@ def compute(source: OperationalSource, table: str) -> DataFrame:
     return _gold_builders(b, s)[table]()
 
 
+def compute_mart(source: OperationalSource, store: TableStore, table: str) -> DataFrame:
+    """A gold mart computed from the operational source, with each silver table it
+    reads stored once instead of being worked out again at every use."""
+    inputs: dict[str, DataFrame] = {}
+
+    def b(t: str) -> DataFrame:
+        return snapshot(source, t)
+
+    def s(t: str) -> DataFrame:
+        return inputs.setdefault(t, compute(source, t))
+
+    _gold_builders(b, s)[table]()  # names the inputs; nothing runs yet
+    writes = [("silver", t, partial(publish, store, "silver", t, df)) for t, df in inputs.items()]
+    stored = {t: df for _, t, df in write_concurrently(writes, len(writes))}
+    return _gold_builders(b, stored.__getitem__)[table]()
+
+
 # Silver tables in write order: dim_user_view reads the other dimensions.
 SILVER_TABLES = [
     "dim_users", "dim_companies", "dim_roles", "dim_campaigns", "dim_customers", "dim_waba_chat",

@@ -235,11 +235,12 @@ def load_call_csv(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, Dat
 # --------------------------------------------------------- incremental fact
 def high_water_batch(log: DataFrame, fact: DataFrame | None) -> DataFrame:
     """Log rows strictly newer than the newest fact row. An empty or missing
-    fact (NULL mark) takes every log row; rows at the mark are not taken."""
-    if fact is None:
-        return log
-    mark = fact.agg(F.max("created_at")).scalar()
-    return log.where(mark.isNull() | (F.col("created_at") > mark))
+    fact takes every log row; rows at the mark are not taken.
+
+    The mark is fetched first: as a plain value it reaches the log's scan, which
+    then skips the files of earlier runs."""
+    mark = fact.agg(F.max("created_at")).first()[0] if fact is not None else None
+    return log if mark is None else log.where(F.col("created_at") > ntz(mark))
 
 
 def replace_by_file(fact: DataFrame, batch: DataFrame) -> DataFrame:
