@@ -32,6 +32,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr del img".split())
 #: Elements that never belong to an article.
 BOILERPLATE_TAGS = frozenset("nav footer aside form button dialog menu head".split())
+#: Elements whose names say nothing about being part of the article.
+NEVER_SKIPPED = frozenset("html body main article header h1 h2 h3 h4 h5 h6".split())
 #: Parts of class, id and role names that mark menus, notices, adverts and comments.
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|commentlist|respond|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|"
@@ -39,6 +41,9 @@ BOILERPLATE_NAMES = re.compile(
     r"sponsor\w*|subscribe|tags|toolbar|topbar|widget|complementary|contentinfo|site-header|page-header|header)(?:$|[\s_-])",
     re.I,
 )
+#: Names that only say what stands beside an element, and styles that hide it.
+BESIDE = re.compile(r"\b(?:has|with|no|without)[-_][\w-]+", re.I)
+UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 #: A new one of these ends an open one of the same group.
 SELF_CLOSING = {"p": "p", "li": "li", "dt": "d", "dd": "d", "tr": "tr", "td": "t", "th": "t", "option": "option"}
 CONTAINERS = frozenset("article main section div td body html".split())
@@ -94,9 +99,10 @@ def blocks_of(html: str | None) -> tuple[list[str], list[int], list[str], list[i
             top = stack[-1] if stack else ("", 0, False)
             attributes = m["attributes"]
             names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)) if attributes else ""
-            # A heading block inside an article is its own; a header element elsewhere is the page's.
-            page_header = tag == "header" and not any(t == "article" for t, _, _ in stack)
-            skipped = top[2] or tag in BOILERPLATE_TAGS or page_header or tag != "body" and bool(names) and bool(BOILERPLATE_NAMES.search(names))
+            # A header inside an article holds its title; elsewhere it is the page's.
+            page_header = tag == "header" and not any(t in ("article", "main") for t, _, _ in stack)
+            named = bool(names) and tag not in NEVER_SKIPPED and bool(BOILERPLATE_NAMES.search(BESIDE.sub(" ", names)))
+            skipped = top[2] or tag in BOILERPLATE_TAGS or page_header or named or bool(attributes and UNSEEN.search(attributes))
             own = top[1]
             if tag in CONTAINERS:
                 paths.append(f"{paths[own]}/{tag}{'.' + DIGITS.sub('0', names.strip()) if names.strip() else ''}")

@@ -96,7 +96,7 @@ def train(turns: DataFrame) -> TurnModel:
     counted = known.select("role", "text").mapInPandas(count, "state int, feature string, value string, n long")
     rows = counted.groupBy("state", "feature", "value").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "feature", "value", "state").limit(MARKERS_KEPT * STATES).collect()
     after = F.lead("role").over(Window.partitionBy("conv_id").orderBy("turn"))
-    followed = known.select("role", after.alias("next"), (F.col("turn") == 0).alias("opens")).groupBy("role", "next", "opens").count().collect()
+    followed = known.select("role", after.alias("next"), F.coalesce(F.col("turn") == 0, F.lit(False)).alias("opens")).groupBy("role", "next", "opens").count().collect()
 
     first, change = np.full(STATES, 0.01), np.full((STATES, STATES), 0.01)
     lines = np.zeros(STATES)

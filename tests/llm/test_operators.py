@@ -228,9 +228,23 @@ def test_pages_follow_their_hosts_layout(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<main><header class='entry-header'><h1 class='header'>T</h1></header><p>a  b<br>c</p></main>", "T\na b c"),
+        ("<div class='content has-sidebar'><p>a</p><div id='cookie-notice'>ok</div><div style='display: none'>x</div></div>", "a"),
+        ("<article><p>a &lt; b<script>if (a</b) {}</script></p><form>f</form><section class='comments'><p>c</p></section></article>", "a < b"),
+        ("<header>site</header><ul class='menu'><li>m</ul><article><ul><li>one<li>two</ul><!-- <p>no</p> --></article>", "one\ntwo"),
+    ],
+)
+def test_main_text_leaves_out_what_is_not_the_article(html, text):
+    assert pages.main_text(html, pages.vote(html)) == text
+
+
 def test_transcripts_recover_roles(spark):
     # Made-up chats for the test.
     turns = [(c, t, r, f"{m}{prose(c * 10 + t, 12)}\n{prose(c, 5)}") for c in range(30) for t, (r, m) in enumerate([("system", "System: "), ("user", "User: "), ("assistant", "Bot: "), ("user", "User: ")])]
+    turns += [(99, None, "user", "User: x"), (99, 1, None, None), (None, 0, "other", "x")]
     model = transcripts.train(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
     raw = "User: hello there\nmore\nBot: hi\nUser: bye"
     chats = spark.createDataFrame([(1, raw, "x"), (2, None, ""), (3, " ", "")], "conv_id long, text string, role string")
