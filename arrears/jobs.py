@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from arrears.flows.warehouse import publish, write_concurrently
-from arrears.plans import assignments, gold, messages, silver
+from arrears.plans import assignments, gold, messages, silver, waiting
 from arrears.session import configure, shared_dir
 from arrears.sinks.table_store import TableStore
 from arrears.sources.database import ParquetSource, snapshot
@@ -258,3 +258,15 @@ def campaign_window_compliance(spark: SparkSession, source_dir: str) -> DataFram
     """Outbound messages sent outside their campaign's daily hours, per campaign and agent."""
     _, t = _tables(spark, source_dir)
     return messages.campaign_window_compliance(t("wa_chats"), t("wa_campaign_details"), t("campaigns"))
+
+
+def account_chat_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open rooms per messaging account and day, against the account's active chat limit."""
+    _, t = _tables(spark, source_dir)
+    return waiting.account_chat_load(t("wa_chat_rooms"), t("wa_accounts"))
+
+
+def debtor_reply_waits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long debtors who wrote had to wait for an answer, and who still waits."""
+    _, t = _tables(spark, source_dir)
+    return waiting.debtor_reply_waits(t("wa_chats"))

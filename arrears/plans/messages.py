@@ -211,12 +211,13 @@ def campaign_window_compliance(chats: DataFrame, details: DataFrame, campaigns:
     ).select("wa_campaign_detail_id", "user_id", "sent_timestamp")
     d = details.select(F.col("id").alias("d_id"), F.col("campaign_id").alias("d_campaign"))
     k = campaigns.select(F.col("id").alias("campaign_id"), "daily_start_time", "daily_end_time")
+    # Messages are joined once, by detail: a campaign's share of them can then be split over tasks.
+    windows = d.join(k, F.col("d_campaign") == F.col("campaign_id"), "inner")
     t = (F.hour("sent_timestamp") * 3600 + F.minute("sent_timestamp") * 60 + F.second("sent_timestamp"))
     start, end = daily_time_seconds(F.col("daily_start_time")), daily_time_seconds(F.col("daily_end_time"))
     outside = F.when(start <= end, (t < start) | (t > end)).otherwise((t > end) & (t < start))
     return (
-        sent.join(d, F.col("wa_campaign_detail_id") == F.col("d_id"), "inner")
-        .join(k, F.col("d_campaign") == F.col("campaign_id"), "inner")
+        sent.join(windows, F.col("wa_campaign_detail_id") == F.col("d_id"), "inner")
         .groupBy("campaign_id", "user_id", "daily_start_time", "daily_end_time")
         .agg(
             F.count(F.lit(1)).alias("messages"),
