@@ -11,7 +11,6 @@ candidates is abandoned once all of them exceed the radius.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations, repeat
 
 import numpy as np

@@ -12,7 +12,6 @@ matches in each context, not of isolated words.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import product
