@@ -1,100 +1,3 @@
 -- Distinct debtors and fact rows per agent and flow.
-WITH dim_users AS (
-    SELECT id, created_at, updated_at, email, phone, full_name, gender, birth_place, birth_date, is_superadmin
-    FROM users WHERE is_active = 1
-),
-dim_companies AS (
-    SELECT id, created_at, updated_at, name, type, client_type, project_name
-    FROM companies WHERE is_active = 1
-),
-dim_roles AS (
-    SELECT g.unique_id AS users_roles_unique_id, r.company_id AS company_id, g.user_id AS user_id,
-           m.manager_id AS manager_id, r.name AS role_name, r.is_agent AS is_agent
-    FROM (SELECT * FROM users_roles WHERE is_active = 1) g
-    LEFT JOIN company_roles r ON r.id = g.role_id AND r.company_id = g.company_id
-    LEFT JOIN companies c ON c.id = g.company_id
-    LEFT JOIN companies_users_managers m ON m.company_id = g.company_id AND m.user_id = g.user_id
-),
-dim_campaigns AS (
-    SELECT k.id, k.company_id, k.name, k.description, k.start_date, k.end_date, k.latest_status,
-           k.daily_start_time, k.daily_end_time, w.type AS type, w.provider_type AS wa_provider_type,
-           w.id AS details_id
-    FROM (SELECT * FROM campaigns WHERE is_active = 1) k
-    JOIN (SELECT * FROM wa_campaign_details WHERE is_active = 1) w ON w.campaign_id = k.id
-),
-view_base AS (
-    SELECT u.id AS user_id, u.email, u.full_name, u.is_superadmin, r.manager_id,
-           c.id AS company_id, c.name AS company_name, r.users_roles_unique_id AS role_id,
-           r.role_name, r.is_agent, k.id AS campaign_id, k.name AS campaign_name,
-           k.latest_status AS campaign_status, k.type AS campaign_type
-    FROM dim_roles r
-    JOIN dim_users u ON u.id = r.user_id
-    JOIN dim_companies c ON c.id = r.company_id
-    JOIN dim_campaigns k ON k.company_id = c.id
-),
-dim_user_view AS (
-    SELECT user_id AS user_view_as_id, email AS user_view_as_email, is_agent AS user_view_is_agent,
-           user_id, manager_id, email, full_name, is_superadmin, company_id, company_name, role_id,
-           role_name, is_agent, campaign_id, campaign_name, campaign_status, campaign_type
-    FROM view_base
-    UNION ALL
-    SELECT b.manager_id, mu.email, mr.is_agent,
-           b.user_id, b.manager_id, b.email, b.full_name, b.is_superadmin, b.company_id, b.company_name,
-           b.role_id, b.role_name, b.is_agent, b.campaign_id, b.campaign_name, b.campaign_status,
-           b.campaign_type
-    FROM view_base b
-    LEFT JOIN dim_users mu ON mu.id = b.manager_id
-    LEFT JOIN dim_roles mr ON mr.user_id = b.manager_id AND mr.company_id = b.company_id
-    WHERE b.manager_id IS NOT NULL
-),
-dim_customers AS (
-    SELECT cc.customer_id AS id, cc.campaign_id, cu.company_id, cu.name, cu.phone_number,
-           cu.loan_amount, cu.outstanding_amount, cu.due_date, cc.status
-    FROM campaign_customers cc
-    JOIN customers cu ON cu.id = cc.customer_id
-),
-dim_wa_accounts AS (
-    SELECT id, company_id, phone_number, active_chat_limit, provider_type, status, wa_phone_number_id
-    FROM wa_accounts WHERE is_active = 1
-),
-dim_wa_templates AS (
-    SELECT id, company_id, type, provider_type, name, content, file_key, status, meta_template_name,
-           rejected_reason
-    FROM wa_templates WHERE is_active = 1
-),
-fact_agent_assignments AS (
-    SELECT k.company_id, f.campaign_id, p.campaign_flow_id, p.agent_id, p.agent_status, p.customer_id,
-           p.customer_status, p.expiration_time, p.total_unread, p.last_interact_time
-    FROM (
-        SELECT COALESCE(a.campaign_flow_id, c.campaign_flow_id) AS campaign_flow_id,
-               COALESCE(a.user_id, c.user_id) AS agent_id, a.status AS agent_status,
-               c.customer_id, c.status AS customer_status, c.expiration_time, c.total_unread,
-               c.last_interact_time
-        FROM (SELECT * FROM campaign_flow_agents WHERE is_active = 1) a
-        FULL OUTER JOIN (SELECT * FROM campaign_flow_customers WHERE is_active = 1) c
-          ON a.campaign_flow_id = c.campaign_flow_id AND a.user_id = c.user_id
-    ) p
-    LEFT JOIN campaign_flows f ON f.id = p.campaign_flow_id
-    LEFT JOIN campaigns k ON k.id = f.campaign_id
-),
-mv_campaign_overview AS (
-    SELECT v.user_view_as_id, v.user_view_as_email, v.campaign_id, v.campaign_name, v.campaign_status,
-           k.id AS customer_id, k.name AS customer_name, k.phone_number AS customer_phone_number,
-           k.loan_amount AS customer_loan_amount, k.outstanding_amount AS customer_outstanding_amount,
-           k.status AS customer_status
-    FROM (SELECT DISTINCT user_view_as_id, user_view_as_email, user_view_is_agent, user_id, company_id,
-                 campaign_id, campaign_name, campaign_status
-          FROM dim_user_view WHERE user_view_is_agent = 1) v
-    LEFT JOIN (SELECT DISTINCT agent_id, company_id, campaign_id, customer_id FROM fact_agent_assignments) a
-      ON a.agent_id = v.user_id AND a.campaign_id = v.campaign_id
-    LEFT JOIN dim_customers k ON k.id = a.customer_id AND k.campaign_id = a.campaign_id
-    UNION ALL
-    SELECT v.user_view_as_id, v.user_view_as_email, v.campaign_id, v.campaign_name, v.campaign_status,
-           k.id, k.name, k.phone_number, k.loan_amount, k.outstanding_amount, k.status
-    FROM (SELECT DISTINCT user_view_as_id, user_view_as_email, user_view_is_agent, campaign_id,
-                 campaign_name, campaign_status
-          FROM dim_user_view WHERE user_view_is_agent = 0) v
-    LEFT JOIN dim_customers k ON k.campaign_id = v.campaign_id
-)
 SELECT campaign_flow_id, agent_id, COUNT(DISTINCT customer_id) AS assigned_debtors, COUNT(*) AS fact_rows
 FROM fact_agent_assignments WHERE agent_id IS NOT NULL GROUP BY campaign_flow_id, agent_id

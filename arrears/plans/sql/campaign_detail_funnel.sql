@@ -1,49 +1,7 @@
 -- Funnel and replied rooms per active campaign detail.
-WITH dim_users AS (
-    SELECT id, created_at, updated_at, email, phone, full_name, gender, birth_place, birth_date, is_superadmin
-    FROM users WHERE is_active = 1
-),
-dim_companies AS (
-    SELECT id, created_at, updated_at, name, type, client_type, project_name
-    FROM companies WHERE is_active = 1
-),
-dim_roles AS (
-    SELECT g.unique_id AS users_roles_unique_id, r.company_id AS company_id, g.user_id AS user_id,
-           m.manager_id AS manager_id, r.name AS role_name, r.is_agent AS is_agent
-    FROM (SELECT * FROM users_roles WHERE is_active = 1) g
-    LEFT JOIN company_roles r ON r.id = g.role_id AND r.company_id = g.company_id
-    LEFT JOIN companies c ON c.id = g.company_id
-    LEFT JOIN companies_users_managers m ON m.company_id = g.company_id AND m.user_id = g.user_id
-),
-dim_campaigns AS (
-    SELECT k.id, k.company_id, k.name, k.description, k.start_date, k.end_date, k.latest_status,
-           k.daily_start_time, k.daily_end_time, w.type AS type, w.provider_type AS wa_provider_type,
-           w.id AS details_id
-    FROM (SELECT * FROM campaigns WHERE is_active = 1) k
-    JOIN (SELECT * FROM wa_campaign_details WHERE is_active = 1) w ON w.campaign_id = k.id
-),
-active_chats AS (SELECT * FROM wa_chats WHERE is_active = 1),
-funnel AS (
-    SELECT wa_campaign_detail_id, user_id,
-           COUNT(sent_timestamp) AS num_sent,
-           COUNT(*) FILTER (WHERE sent_timestamp IS NOT NULL AND delivered_timestamp IS NOT NULL) AS num_delivered,
-           COUNT(*) FILTER (WHERE sent_timestamp IS NOT NULL AND delivered_timestamp IS NOT NULL
-                            AND read_timestamp IS NOT NULL) AS num_read
-    FROM active_chats WHERE user_id IS NOT NULL
-    GROUP BY wa_campaign_detail_id, user_id
-),
-rooms AS (
-    SELECT wa_chat_room_id, MAX(wa_campaign_detail_id) AS wa_campaign_detail_id,
-           MAX(user_id) AS user_id, MIN(is_self) AS has_reply
-    FROM active_chats GROUP BY wa_chat_room_id
-),
-replies AS (
-    SELECT wa_campaign_detail_id, user_id, COUNT(*) FILTER (WHERE has_reply = 0) AS num_reply
-    FROM rooms GROUP BY wa_campaign_detail_id, user_id
-)
 SELECT c.details_id, c.id AS campaign_id, c.company_id,
-       COALESCE((SELECT SUM(num_sent) FROM funnel f WHERE f.wa_campaign_detail_id = c.details_id), 0)::BIGINT AS num_sent,
-       COALESCE((SELECT SUM(num_delivered) FROM funnel f WHERE f.wa_campaign_detail_id = c.details_id), 0)::BIGINT AS num_delivered,
-       COALESCE((SELECT SUM(num_read) FROM funnel f WHERE f.wa_campaign_detail_id = c.details_id), 0)::BIGINT AS num_read,
-       COALESCE((SELECT SUM(num_reply) FROM replies p WHERE p.wa_campaign_detail_id = c.details_id), 0)::BIGINT AS num_reply
+       COALESCE((SELECT SUM(num_sent) FROM message_funnel f WHERE f.wa_campaign_detail_id = c.details_id), 0)::BIGINT AS num_sent,
+       COALESCE((SELECT SUM(num_delivered) FROM message_funnel f WHERE f.wa_campaign_detail_id = c.details_id), 0)::BIGINT AS num_delivered,
+       COALESCE((SELECT SUM(num_read) FROM message_funnel f WHERE f.wa_campaign_detail_id = c.details_id), 0)::BIGINT AS num_read,
+       COALESCE((SELECT SUM(num_reply) FROM room_reply_counts p WHERE p.wa_campaign_detail_id = c.details_id), 0)::BIGINT AS num_reply
 FROM dim_campaigns c

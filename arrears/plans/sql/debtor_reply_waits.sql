@@ -2,12 +2,14 @@
 WITH sent AS (
     SELECT * FROM wa_chats
     WHERE is_active = 1 AND wa_chat_room_id IS NOT NULL AND sent_timestamp IS NOT NULL AND is_self IN (0, 1)
-), answered AS (
+),
+answered AS (
     SELECT i.wa_chat_room_id, i.sent_timestamp, coalesce('m' || i.wa_message_id, 'i' || i.id) AS message,
            (SELECT min(o.sent_timestamp) FROM sent o
             WHERE o.wa_chat_room_id = i.wa_chat_room_id AND o.is_self = 1 AND o.sent_timestamp > i.sent_timestamp) AS answered_at
     FROM sent i WHERE i.is_self = 0
-), waits AS (
+),
+waits AS (
     SELECT wa_chat_room_id, answered_at, min(sent_timestamp) AS waiting_since, count(DISTINCT message) AS inbound_messages
     FROM answered GROUP BY ALL
 )

@@ -1,21 +1,8 @@
 -- Funnel per campaign detail and user over active messages.
-WITH active_chats AS (SELECT * FROM wa_chats WHERE is_active = 1),
-funnel AS (
-    SELECT wa_campaign_detail_id, user_id,
-           COUNT(sent_timestamp) AS num_sent,
-           COUNT(*) FILTER (WHERE sent_timestamp IS NOT NULL AND delivered_timestamp IS NOT NULL) AS num_delivered,
-           COUNT(*) FILTER (WHERE sent_timestamp IS NOT NULL AND delivered_timestamp IS NOT NULL
-                            AND read_timestamp IS NOT NULL) AS num_read
-    FROM active_chats WHERE user_id IS NOT NULL
-    GROUP BY wa_campaign_detail_id, user_id
-),
-rooms AS (
-    SELECT wa_chat_room_id, MAX(wa_campaign_detail_id) AS wa_campaign_detail_id,
-           MAX(user_id) AS user_id, MIN(is_self) AS has_reply
-    FROM active_chats GROUP BY wa_chat_room_id
-),
-replies AS (
-    SELECT wa_campaign_detail_id, user_id, COUNT(*) FILTER (WHERE has_reply = 0) AS num_reply
-    FROM rooms GROUP BY wa_campaign_detail_id, user_id
-)
-SELECT * FROM funnel
+SELECT wa_campaign_detail_id, user_id,
+       COUNT(sent_timestamp) AS num_sent,
+       COUNT(*) FILTER (WHERE sent_timestamp IS NOT NULL AND delivered_timestamp IS NOT NULL) AS num_delivered,
+       COUNT(*) FILTER (WHERE sent_timestamp IS NOT NULL AND delivered_timestamp IS NOT NULL
+                        AND read_timestamp IS NOT NULL) AS num_read
+FROM wa_chats WHERE is_active = 1 AND user_id IS NOT NULL
+GROUP BY wa_campaign_detail_id, user_id

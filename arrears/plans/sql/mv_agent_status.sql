@@ -1,52 +1,4 @@
 -- Every recorded agent status per visible user and flow step.
-WITH dim_users AS (
-    SELECT id, created_at, updated_at, email, phone, full_name, gender, birth_place, birth_date, is_superadmin
-    FROM users WHERE is_active = 1
-),
-dim_companies AS (
-    SELECT id, created_at, updated_at, name, type, client_type, project_name
-    FROM companies WHERE is_active = 1
-),
-dim_roles AS (
-    SELECT g.unique_id AS users_roles_unique_id, r.company_id AS company_id, g.user_id AS user_id,
-           m.manager_id AS manager_id, r.name AS role_name, r.is_agent AS is_agent
-    FROM (SELECT * FROM users_roles WHERE is_active = 1) g
-    LEFT JOIN company_roles r ON r.id = g.role_id AND r.company_id = g.company_id
-    LEFT JOIN companies c ON c.id = g.company_id
-    LEFT JOIN companies_users_managers m ON m.company_id = g.company_id AND m.user_id = g.user_id
-),
-dim_campaigns AS (
-    SELECT k.id, k.company_id, k.name, k.description, k.start_date, k.end_date, k.latest_status,
-           k.daily_start_time, k.daily_end_time, w.type AS type, w.provider_type AS wa_provider_type,
-           w.id AS details_id
-    FROM (SELECT * FROM campaigns WHERE is_active = 1) k
-    JOIN (SELECT * FROM wa_campaign_details WHERE is_active = 1) w ON w.campaign_id = k.id
-),
-view_base AS (
-    SELECT u.id AS user_id, u.email, u.full_name, u.is_superadmin, r.manager_id,
-           c.id AS company_id, c.name AS company_name, r.users_roles_unique_id AS role_id,
-           r.role_name, r.is_agent, k.id AS campaign_id, k.name AS campaign_name,
-           k.latest_status AS campaign_status, k.type AS campaign_type
-    FROM dim_roles r
-    JOIN dim_users u ON u.id = r.user_id
-    JOIN dim_companies c ON c.id = r.company_id
-    JOIN dim_campaigns k ON k.company_id = c.id
-),
-dim_user_view AS (
-    SELECT user_id AS user_view_as_id, email AS user_view_as_email, is_agent AS user_view_is_agent,
-           user_id, manager_id, email, full_name, is_superadmin, company_id, company_name, role_id,
-           role_name, is_agent, campaign_id, campaign_name, campaign_status, campaign_type
-    FROM view_base
-    UNION ALL
-    SELECT b.manager_id, mu.email, mr.is_agent,
-           b.user_id, b.manager_id, b.email, b.full_name, b.is_superadmin, b.company_id, b.company_name,
-           b.role_id, b.role_name, b.is_agent, b.campaign_id, b.campaign_name, b.campaign_status,
-           b.campaign_type
-    FROM view_base b
-    LEFT JOIN dim_users mu ON mu.id = b.manager_id
-    LEFT JOIN dim_roles mr ON mr.user_id = b.manager_id AND mr.company_id = b.company_id
-    WHERE b.manager_id IS NOT NULL
-)
 SELECT v.user_view_as_id, v.user_view_as_email, v.user_id, v.full_name, v.email, v.campaign_id,
        v.campaign_name, v.campaign_status, f.name AS campaign_flow_name, f.step AS campaign_flow_step,
        a.status

@@ -1,84 +1,21 @@
 -- Message totals per viewer and campaign, each (detail, user) pair once.
-WITH dim_users AS (
-    SELECT id, created_at, updated_at, email, phone, full_name, gender, birth_place, birth_date, is_superadmin
-    FROM users WHERE is_active = 1
+WITH vu AS (
+    SELECT DISTINCT user_view_as_id, campaign_id, user_id FROM dim_user_view WHERE user_view_as_id IS NOT NULL
 ),
-dim_companies AS (
-    SELECT id, created_at, updated_at, name, type, client_type, project_name
-    FROM companies WHERE is_active = 1
+vc AS (
+    SELECT DISTINCT user_view_as_id, campaign_id FROM vu
 ),
-dim_roles AS (
-    SELECT g.unique_id AS users_roles_unique_id, r.company_id AS company_id, g.user_id AS user_id,
-           m.manager_id AS manager_id, r.name AS role_name, r.is_agent AS is_agent
-    FROM (SELECT * FROM users_roles WHERE is_active = 1) g
-    LEFT JOIN company_roles r ON r.id = g.role_id AND r.company_id = g.company_id
-    LEFT JOIN companies c ON c.id = g.company_id
-    LEFT JOIN companies_users_managers m ON m.company_id = g.company_id AND m.user_id = g.user_id
-),
-dim_campaigns AS (
-    SELECT k.id, k.company_id, k.name, k.description, k.start_date, k.end_date, k.latest_status,
-           k.daily_start_time, k.daily_end_time, w.type AS type, w.provider_type AS wa_provider_type,
-           w.id AS details_id
-    FROM (SELECT * FROM campaigns WHERE is_active = 1) k
-    JOIN (SELECT * FROM wa_campaign_details WHERE is_active = 1) w ON w.campaign_id = k.id
-),
-view_base AS (
-    SELECT u.id AS user_id, u.email, u.full_name, u.is_superadmin, r.manager_id,
-           c.id AS company_id, c.name AS company_name, r.users_roles_unique_id AS role_id,
-           r.role_name, r.is_agent, k.id AS campaign_id, k.name AS campaign_name,
-           k.latest_status AS campaign_status, k.type AS campaign_type
-    FROM dim_roles r
-    JOIN dim_users u ON u.id = r.user_id
-    JOIN dim_companies c ON c.id = r.company_id
-    JOIN dim_campaigns k ON k.company_id = c.id
-),
-dim_user_view AS (
-    SELECT user_id AS user_view_as_id, email AS user_view_as_email, is_agent AS user_view_is_agent,
-           user_id, manager_id, email, full_name, is_superadmin, company_id, company_name, role_id,
-           role_name, is_agent, campaign_id, campaign_name, campaign_status, campaign_type
-    FROM view_base
-    UNION ALL
-    SELECT b.manager_id, mu.email, mr.is_agent,
-           b.user_id, b.manager_id, b.email, b.full_name, b.is_superadmin, b.company_id, b.company_name,
-           b.role_id, b.role_name, b.is_agent, b.campaign_id, b.campaign_name, b.campaign_status,
-           b.campaign_type
-    FROM view_base b
-    LEFT JOIN dim_users mu ON mu.id = b.manager_id
-    LEFT JOIN dim_roles mr ON mr.user_id = b.manager_id AND mr.company_id = b.company_id
-    WHERE b.manager_id IS NOT NULL
-),
-active_chats AS (SELECT * FROM wa_chats WHERE is_active = 1),
-funnel AS (
-    SELECT wa_campaign_detail_id, user_id,
-           COUNT(sent_timestamp) AS num_sent,
-           COUNT(*) FILTER (WHERE sent_timestamp IS NOT NULL AND delivered_timestamp IS NOT NULL) AS num_delivered,
-           COUNT(*) FILTER (WHERE sent_timestamp IS NOT NULL AND delivered_timestamp IS NOT NULL
-                            AND read_timestamp IS NOT NULL) AS num_read
-    FROM active_chats WHERE user_id IS NOT NULL
-    GROUP BY wa_campaign_detail_id, user_id
-),
-rooms AS (
-    SELECT wa_chat_room_id, MAX(wa_campaign_detail_id) AS wa_campaign_detail_id,
-           MAX(user_id) AS user_id, MIN(is_self) AS has_reply
-    FROM active_chats GROUP BY wa_chat_room_id
-),
-replies AS (
-    SELECT wa_campaign_detail_id, user_id, COUNT(*) FILTER (WHERE has_reply = 0) AS num_reply
-    FROM rooms GROUP BY wa_campaign_detail_id, user_id
-),
-vu AS (SELECT DISTINCT user_view_as_id, campaign_id, user_id FROM dim_user_view WHERE user_view_as_id IS NOT NULL),
-vc AS (SELECT DISTINCT user_view_as_id, campaign_id FROM vu),
 pairs AS (
     SELECT DISTINCT vu.user_view_as_id, vu.campaign_id, d.details_id, vu.user_id
     FROM vu JOIN (SELECT DISTINCT id, details_id FROM dim_campaigns) d ON d.id = vu.campaign_id
 )
 SELECT vc.user_view_as_id, vc.campaign_id,
-       COALESCE((SELECT SUM(f.num_sent) FROM pairs p JOIN funnel f ON f.wa_campaign_detail_id = p.details_id AND f.user_id = p.user_id
+       COALESCE((SELECT SUM(f.num_sent) FROM pairs p JOIN message_funnel f ON f.wa_campaign_detail_id = p.details_id AND f.user_id = p.user_id
                  WHERE p.user_view_as_id = vc.user_view_as_id AND p.campaign_id = vc.campaign_id), 0)::BIGINT AS num_sent,
-       COALESCE((SELECT SUM(f.num_delivered) FROM pairs p JOIN funnel f ON f.wa_campaign_detail_id = p.details_id AND f.user_id = p.user_id
+       COALESCE((SELECT SUM(f.num_delivered) FROM pairs p JOIN message_funnel f ON f.wa_campaign_detail_id = p.details_id AND f.user_id = p.user_id
                  WHERE p.user_view_as_id = vc.user_view_as_id AND p.campaign_id = vc.campaign_id), 0)::BIGINT AS num_delivered,
-       COALESCE((SELECT SUM(f.num_read) FROM pairs p JOIN funnel f ON f.wa_campaign_detail_id = p.details_id AND f.user_id = p.user_id
+       COALESCE((SELECT SUM(f.num_read) FROM pairs p JOIN message_funnel f ON f.wa_campaign_detail_id = p.details_id AND f.user_id = p.user_id
                  WHERE p.user_view_as_id = vc.user_view_as_id AND p.campaign_id = vc.campaign_id), 0)::BIGINT AS num_read,
-       COALESCE((SELECT SUM(r.num_reply) FROM pairs p JOIN replies r ON r.wa_campaign_detail_id = p.details_id AND r.user_id = p.user_id
+       COALESCE((SELECT SUM(r.num_reply) FROM pairs p JOIN room_reply_counts r ON r.wa_campaign_detail_id = p.details_id AND r.user_id = p.user_id
                  WHERE p.user_view_as_id = vc.user_view_as_id AND p.campaign_id = vc.campaign_id), 0)::BIGINT AS num_reply
 FROM vc
