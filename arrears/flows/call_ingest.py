@@ -88,13 +88,26 @@ class CallIngest:
     # ----------------------------------------------------------- steps
     def prepare(self, rows: DataFrame, run_time) -> str | None:
         """Stage what this run processes; ``None`` when there is nothing new."""
-        run_time = _as_datetime(run_time)
-        mark = self.last_run_time()
-        if mark is not None and run_time <= mark:
-            raise ValueError(f"run time {run_time} does not exceed the previous run's stamp {mark}")
+        run_time = self._later(run_time)
         pending = calls.pending_workbooks(calls.list_workbooks(rows, self.prefix), self.ledger())
         verdicts = calls.validate_workbooks(rows, pending.select("path", "filename"))
-        entries = calls.ledger_rows(pending, verdicts, run_time)
+        return self._stage(rows, calls.ledger_rows(pending, verdicts, run_time), run_time)
+
+    def prepare_corrections(self, rows: DataFrame, run_time) -> str | None:
+        """Stage the reports that were sent again under a known name; ``None`` when there are none."""
+        run_time = self._later(run_time)
+        workbooks = calls.list_workbooks(rows, self.prefix)
+        verdicts = calls.validate_workbooks(rows, workbooks.select("path", "filename"))
+        return self._stage(rows, calls.correction_rows(workbooks, verdicts, self.ledger(), run_time), run_time)
+
+    def _later(self, run_time) -> dt.datetime:
+        run_time, mark = _as_datetime(run_time), self.last_run_time()
+        if mark is not None and run_time <= mark:
+            raise ValueError(f"run time {run_time} does not exceed the previous run's stamp {mark}")
+        return run_time
+
+    def _stage(self, rows: DataFrame, entries: DataFrame, run_time: dt.datetime) -> str | None:
+        """Stage a run's ledger entries and the conformed rows of those accepted."""
         run_id = run_id_of(run_time)
         self.store.stage(*RUN_LEDGER, entries, run_id)
         staged_entries = self.store.read_staged(*RUN_LEDGER, run_id)
@@ -174,6 +187,18 @@ class CallIngest:
             self.complete(run_id)
         return self.fact_or_empty()
 
+    def reload_corrected(self, rows: DataFrame, run_time) -> DataFrame:
+        """Load the newest good version of every report in place of the one loaded before; returns the fact.
+
+        Rejected corrections are quarantined, and like those without data rows they
+        remove nothing.
+        """
+        self.resume()
+        run_id = self.prepare_corrections(rows, run_time)
+        if run_id is not None:
+            self.complete(run_id)
+        return self.fact_or_empty()
+
     def pending_files(self, files: DataFrame) -> list[str]:
         """Full paths of the listed files (file, path, uploaded_at) that a run has yet to read.
 

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from arrears.flows.warehouse import publish, write_concurrently
-from arrears.plans import assignments, gold, messages, silver, waiting
+from arrears.plans import assignments, gold, messages, reporting_line, silver, waiting
 from arrears.session import configure, shared_dir
 from arrears.sinks.table_store import TableStore
 from arrears.sources.database import ParquetSource, snapshot
@@ -270,3 +270,9 @@ def debtor_reply_waits(spark: SparkSession, source_dir: str) -> DataFrame:
     """How long debtors who wrote had to wait for an answer, and who still waits."""
     _, t = _tables(spark, source_dir)
     return waiting.debtor_reply_waits(t("wa_chats"))
+
+
+def reporting_tree_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Message totals of each manager's whole team, through all levels of the reporting line."""
+    _, t = _tables(spark, source_dir)
+    return reporting_line.reporting_tree_totals(t("companies_users_managers"), messages.message_funnel(t("wa_chats")))

@@ -260,6 +260,25 @@ def ledger_rows(pending: DataFrame, validated: DataFrame, run_time) -> DataFrame
     )
 
 
+def correction_rows(workbooks: DataFrame, validated: DataFrame, ledger: DataFrame, run_time) -> DataFrame:
+    """Ledger rows for reports sent again under a known name.
+
+    Per file name the accepted workbook with data rows that was uploaded last
+    counts (ties: the smallest path). It has a row here unless the ledger's last
+    accepted entry names it already. Rejected workbooks have one when first seen.
+    """
+    uploads = workbooks.select(F.col("path").alias("u_path"), "uploaded_at", "data_rows")
+    judged = validated.join(uploads, F.col("path") == F.col("u_path"))
+    newest_first = F.struct(-F.unix_micros(F.col("uploaded_at").cast("timestamp")), F.col("path"))
+    counting = judged.where("status = 'accepted' AND data_rows > 0").groupBy("filename").agg(F.min_by("path", newest_first).alias("path"))
+    loaded = ledger.where("status = 'accepted'").groupBy(F.col("filename").alias("l_name")).agg(F.max_by("path", "created_at").alias("l_path"))
+    changed = counting.join(loaded, F.col("filename") == F.col("l_name"), "left").where(~F.col("path").eqNullSafe(F.col("l_path")))
+    known = ledger.where("status = 'rejected'").select(F.col("path").alias("k_path"))
+    rejected = judged.where("status = 'rejected'").join(known, F.col("path") == F.col("k_path"), "left_anti")
+    entries = changed.select("filename", "path", F.lit("accepted").alias("status"), F.lit(None).cast("string").alias("reason"))
+    return entries.unionByName(rejected.select("filename", "path", "status", "reason")).withColumn("created_at", ntz(run_time))
+
+
 # ---------------------------------------------------------------- reports
 def call_results_daily(fact: DataFrame) -> DataFrame:
     """Calls, debtors and collectors per day, campaign, status and substatus."""

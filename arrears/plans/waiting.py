@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.operators.joins import active
+from arrears.plans.outreach import message_key
 
 
 def account_chat_load(rooms: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -55,13 +56,11 @@ def debtor_reply_waits(chats: DataFrame) -> DataFrame:
     later = Window.partitionBy("wa_chat_room_id").orderBy("sent_timestamp").rowsBetween(1, Window.unboundedFollowing)
     answer = F.min(F.when(F.col("answers"), F.struct(F.col("sent_timestamp").alias("at"), "by"))).over(later)
     known = moments.withColumn("answer", answer).select("wa_chat_room_id", "sent_timestamp", "answer")
-    # A message stored twice keeps its message id; one without is told by its row id.
-    message = F.coalesce(F.concat(F.lit("m"), "wa_message_id"), F.concat(F.lit("i"), F.col("id").cast("string")))
     waits = (
         sent.where(~outbound)
         .join(known, ["wa_chat_room_id", "sent_timestamp"])
         .groupBy("wa_chat_room_id", "answer")
-        .agg(F.min("sent_timestamp").alias("waiting_since"), F.count_distinct(message).alias("inbound_messages"))
+        .agg(F.min("sent_timestamp").alias("waiting_since"), F.count_distinct(message_key()).alias("inbound_messages"))
     )
     return waits.select(
         "wa_chat_room_id", "waiting_since", "inbound_messages",

@@ -46,7 +46,9 @@ def shared_dir(spark: SparkSession) -> str:
             value = None
     if not value and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
         value = tempfile.mkdtemp(prefix="arrears-shared-")
-        spark.conf.set("spark.checkpoint.dir", value)
+        # The setting itself is fixed once a session runs; the context keeps the folder instead.
+        spark.sparkContext.setCheckpointDir(value)
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

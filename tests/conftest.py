@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 from collections import Counter
 from pathlib import Path
 
@@ -31,9 +30,6 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Tests run on one machine, so a local folder stands in for the shared one.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="arrears-ckpt-"))
     configure(session)
     yield session
 
