@@ -1,10 +1,11 @@
 """Benchmark passages leaked into documents, found by latent semantic retrieval.
 
 Benchmark passages become TF-IDF vectors, with word rarity counted over all
-documents. A randomised singular value decomposition, its products summed
-over the table's partitions, gives the latent space the passages span. Every
-stretch of every document is folded into that space and compared with all
-passages of similar length by cosine. A stretch that is close enough is then
+documents. Passages of similar length are dealt to blocks, and a randomised
+singular value decomposition of each block gives the latent space its passages
+span. Spaces have as many dimensions as passages, so none is blurred however
+large the benchmark is. Every stretch of every document is folded into each
+space and compared with the block's passages by cosine. A stretch that is close enough is then
 checked word by word: the longest common subsequence must cover most of the
 passage, and for a paraphrase most of its answer (its last sentence) as well.
 """
@@ -21,10 +22,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Benchmark passages that one retrieval space holds; their words and vectors go to every task.
+#: Benchmark passages that one search holds; their words and vectors go to every task.
 MOST_PASSAGES = 100_000
-#: Latent dimensions, and extra ones that make the random sketch accurate.
+#: Most passages that share a latent space, which has a dimension for each, and extra dimensions of the random sketch.
 RANK, EXTRA = 128, 16
+#: Share of its length that every passage must keep in its latent space.
+WHOLE = 0.99
 #: Cosine from which a stretch is checked word by word.
 CANDIDATE_COSINE = 0.42
 #: Share of the passage's words, in order, that a copy and a paraphrase hold.
@@ -85,37 +88,42 @@ def word_rarity(docs: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarray:
     return np.log((n.sum() + n[0] * 1e6 + 2) / (n + 1)) ** 2
 
 
-def latent_space(passages: DataFrame, rarity: np.ndarray, rank: int) -> np.ndarray:
-    """Leading right singular vectors (words x rank) of the passages' TF-IDF matrix.
+def latent_space(passages: list[np.ndarray], rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words of a block of passages, and the right singular vectors (words x dimensions) of its TF-IDF matrix.
 
-    ``passages`` has a column ``words`` of vocabulary positions. The matrix stays
-    with its rows: each partition multiplies its own rows and only sketches of
-    vocabulary x rank are added up.
+    The random sketch is wider than the block has passages, so the space holds
+    every passage whole.
     """
-    size = len(rarity)
-
-    def multiply(sketch: np.ndarray) -> np.ndarray:
-        def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros_like(sketch)
-            for batch in batches:
-                for words in batch["words"]:
-                    words = np.asarray(words, np.int64)
-                    weights = rarity[words]
-                    row = weights @ sketch[words]
-                    row /= (weights**2).sum() or 1.0  # each passage counts alike
-                    np.add.at(total, words, weights[:, None] * row)
-            yield pd.DataFrame({"total": [total.tobytes()]})
-
-        parts = passages.mapInPandas(part, "total binary").toLocalIterator()
-        return sum((np.frombuffer(p["total"]).reshape(sketch.shape) for p in parts), np.zeros_like(sketch))
-
-    basis = np.linalg.qr(np.random.default_rng(7).normal(size=(size, min(rank + EXTRA, size))))[0]
+    words, column = np.unique(np.concatenate(passages), return_inverse=True)
+    row = np.repeat(np.arange(len(passages)), [len(p) for p in passages])
+    matrix = np.zeros((len(passages), len(words)))
+    np.add.at(matrix, (row, column), rarity[words[column]])
+    matrix /= np.sqrt([(rarity[p] ** 2).sum() or 1.0 for p in passages])[:, None]  # each passage counts alike
+    basis = np.linalg.qr(np.random.default_rng(7).normal(size=(len(words), min(len(passages) + EXTRA, len(words)))))[0]
     for _ in range(2):
-        basis = np.linalg.qr(multiply(basis))[0]
-    image = multiply(basis)
-    values, turn = np.linalg.eigh((basis.T @ image + image.T @ basis) / 2)
-    keep = np.argsort(-values)[:rank]
-    return basis @ turn[:, keep[values[keep] > 1e-9]]
+        basis = np.linalg.qr(matrix.T @ (matrix @ basis))[0]
+    values, turn = np.linalg.eigh((matrix @ basis).T @ (matrix @ basis))
+    space = basis @ turn[:, values > 1e-9]
+    if (np.linalg.norm(matrix @ space, axis=1) < WHOLE * np.linalg.norm(matrix, axis=1)).any():
+        raise ArithmeticError("the latent space does not hold every passage")
+    return words, space.astype(np.float32)
+
+
+def latent_spaces(blocks: DataFrame, rarity: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """``latent_space`` of every row (block, passages as arrays of vocabulary positions), each worked out where the row lies."""
+
+    def factorise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block, passages in zip(batch["block"], batch["passages"]):
+                words, space = latent_space([np.asarray(p, np.int64) for p in passages], rarity)
+                yield pd.DataFrame({"block": [block], "words": [words.tobytes()], "space": [space.tobytes()]})
+
+    rows = blocks.mapInPandas(factorise, "block int, words binary, space binary").toLocalIterator()
+    spaces = {}
+    for r in rows:
+        words = np.frombuffer(r["words"], np.int64)
+        spaces[r["block"]] = words, np.frombuffer(r["space"], np.float32).reshape(len(words), -1)
+    return spaces
 
 
 def window_for(length: int) -> int:
@@ -124,30 +132,34 @@ def window_for(length: int) -> int:
     return power * 3 // 4 if length <= power * 3 // 4 and power > SHORTEST_WINDOW else power
 
 
+def blocks_of(items: list[tuple[int, list[int], list[int]]]) -> list[tuple[int, list[int]]]:
+    """(window length, positions in ``items``) of passages that share a latent space, at most ``RANK`` to each."""
+    groups: dict[int, list[int]] = {}
+    for k, (_, words, _) in enumerate(items):
+        groups.setdefault(window_for(len(words)), []).append(k)
+    return [(window, members[k : k + RANK]) for window, members in sorted(groups.items()) for k in range(0, len(members), RANK)]
+
+
 @dataclass
 class LeakSearch:
     """Benchmark passages in latent space, ready to be searched for in texts."""
 
     vocabulary: dict[bytes, int]
     rarity: np.ndarray
-    space: np.ndarray
     items: list[tuple[int, list[int], list[int]]]
+    #: Words and latent space of each of the passages' blocks.
+    spaces: dict[int, tuple[np.ndarray, np.ndarray]]
 
     def __post_init__(self) -> None:
-        """Group the passages by length: each group has its own window length."""
-        self._groups = {}
-        for k, (_, words, _) in enumerate(self.items):
-            self._groups.setdefault(window_for(len(words)), []).append(k)
-        self._vectors = {}
-        for window, members in self._groups.items():
-            vectors = np.array([self._fold(np.array(self.items[k][1])) for k in members])
-            self._vectors[window] = vectors.astype(np.float32)
+        """Fold the passages of each block into its space."""
+        self._blocks = []
+        for k, (window, members) in enumerate(blocks_of(self.items)):
+            words, space = self.spaces[k]
+            weighted = (self.rarity[words][:, None] * space).astype(np.float32)
+            vectors = [weighted[np.searchsorted(words, p)].sum(axis=0) / (np.sqrt((self.rarity[p] ** 2).sum()) or 1.0) for p in (self.items[m][1] for m in members)]
+            self._blocks.append((window, members, words, weighted, np.array(vectors, np.float32)))
         self._lookup = [(_masks(words), _masks(answer)) for _, words, answer in self.items]
 
-    def _fold(self, words: np.ndarray) -> np.ndarray:
-        weights = self.rarity[words]
-        return (weights @ self.space[words]) / (np.sqrt((weights**2).sum()) or 1.0)
-
     def find(self, texts: list[str | None]) -> list[list[tuple[int, float]]]:
         """(item_id, share of the passage found) of every benchmark passage in each text."""
         found: list[dict[int, float]] = [{} for _ in texts]
@@ -159,11 +171,14 @@ class LeakSearch:
         words = np.concatenate(per_text)
         energy = self.rarity[words] ** 2
         total = np.r_[0, np.cumsum(energy)]
-        known = np.r_[0, np.cumsum(np.where(words > 0, energy, 0))]
-        for window, members in self._groups.items():
+        for window, members, own, weighted, vectors in self._blocks:
+            place = np.full(len(self.rarity), -1, np.int32)
+            place[own] = np.arange(len(own))
+            terms = place[words]
+            known = np.r_[0, np.cumsum(np.where(terms >= 0, energy, 0))]
             start = np.arange(0, len(words), window // STEPS)
             stop = np.minimum(start + window, len(words))
-            # A cosine can't exceed the share of a stretch's weight that benchmark words have.
+            # A cosine can't exceed the share of a stretch's weight that the block's words have.
             whole = np.maximum(total[stop] - total[start], 1e-9)
             likely = known[stop] - known[start] >= CANDIDATE_COSINE**2 * whole
             start, stop, whole = start[likely], stop[likely], whole[likely]
@@ -171,27 +186,17 @@ class LeakSearch:
                 if not len(part):
                     continue
                 at = np.minimum(start[part][:, None] + np.arange(window), len(words) - 1)
-                inside = (np.arange(window) < (stop - start)[part][:, None]) & (words[at] > 0)
+                inside = (np.arange(window) < (stop - start)[part][:, None]) & (terms[at] >= 0)
                 row, column = np.nonzero(inside)
-                terms = words[at[row, column]]
-                folded = self._fold_rows(row, terms, len(part))
-                cosine = folded @ self._vectors[window].T / np.sqrt(whole[part])[:, None]
+                folded = np.zeros((len(part), weighted.shape[1]), np.float32)
+                filled, first = np.unique(row, return_index=True)
+                if len(filled):
+                    folded[filled] = np.add.reduceat(weighted[terms[at[row, column]]], first, axis=0)
+                cosine = folded @ vectors.T / np.sqrt(whole[part])[:, None]
                 for r, m in zip(*np.nonzero(cosine >= CANDIDATE_COSINE)):
                     self._check(members[m], int(start[part[r]]), window, words, ends, sizes, found)
         return [sorted(x.items()) for x in found]
 
-    def _fold_rows(self, row: np.ndarray, terms: np.ndarray, rows: int) -> np.ndarray:
-        folded = np.zeros((rows, self.space.shape[1]), np.float32)
-        filled, first = np.unique(row, return_index=True)
-        if len(filled):
-            folded[filled] = np.add.reduceat(self._weighted()[terms], first, axis=0)
-        return folded
-
-    def _weighted(self) -> np.ndarray:
-        if not hasattr(self, "_weighted_space"):
-            self._weighted_space = (self.rarity[:, None] * self.space).astype(np.float32)
-        return self._weighted_space
-
     def _check(self, item: int, start: int, window: int, words: np.ndarray, ends: np.ndarray, sizes: np.ndarray, found: list[dict[int, float]]) -> None:
         """Compare the passage with the stretch and half a window on either side, in every text the stretch touches."""
         item_id, passage, answer = self.items[item]
@@ -209,8 +214,8 @@ class LeakSearch:
             text += 1
 
 
-def prepare_search(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> LeakSearch:
-    """Build the retrieval space of ``benchmark`` (item_id, text) with word statistics of all ``docs``.
+def prepare_search(docs: DataFrame, benchmark: DataFrame) -> LeakSearch:
+    """Build the retrieval spaces of ``benchmark`` (item_id, text) with word statistics of all ``docs``.
 
     Passages without words, or with a NULL id, can't leak. More than
     ``MOST_PASSAGES`` must be searched for in several runs, which is an error here.
@@ -227,10 +232,10 @@ def prepare_search(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> L
             items.append((item_id, words, [vocabulary[w] for w in words_of(sentences[-1])] if sentences else words))
     rarity = word_rarity(docs, vocabulary)
     if not items:
-        return LeakSearch({}, rarity, np.zeros((1, 1)), [])
-    spark = docs.sparkSession
-    passages = spark.createDataFrame([(w,) for _, w, _ in items], "words array<int>")
-    return LeakSearch(vocabulary, rarity, latent_space(passages, rarity, min(rank, len(items))), items)
+        return LeakSearch({}, rarity, [], {})
+    blocks = [(k, [items[m][1] for m in members]) for k, (_, members) in enumerate(blocks_of(items))]
+    spaces = latent_spaces(docs.sparkSession.createDataFrame(blocks, "block int, passages array<array<int>>"), rarity)
+    return LeakSearch(vocabulary, rarity, items, spaces)
 
 
 def leaks(search: LeakSearch, text: str | Column = "text") -> Column:

@@ -142,6 +142,17 @@ def test_leaks_are_found_in_copies_and_paraphrases_only(spark, docs):
     assert every.where(F.size(decontaminate.leaks(nothing)) > 0).count() == 0
 
 
+def test_every_copy_is_found_for_a_large_benchmark(spark):
+    # Made-up words, too many for the passages to have a few dimensions in common.
+    rng = random.Random(11)
+    passages = [(k, " ".join(f"w{int(20_000 * rng.random() ** 2)}" for _ in range(rng.randrange(10, 60)))) for k in range(2000)]
+    texts = [(k, f"{prose(k, 30)} {text} {prose(k + 1, 30)}") for k, text in passages]
+    every = spark.createDataFrame(texts, "doc_id long, text string")
+    search = decontaminate.prepare_search(every, spark.createDataFrame(passages, "item_id long, text string"))
+    found = {(r.doc_id, i.item_id) for r in every.select("doc_id", decontaminate.leaks(search).alias("x")).collect() for i in r.x}
+    assert found == {(k, k) for k in range(2000)}
+
+
 def test_common_subsequence_equals_the_table():
     rng = random.Random(4)
     for _ in range(50):
