@@ -1,8 +1,8 @@
 """Main text of web pages by consensus of each host's pages.
 
 Pages of a host share a template, so its article sits in the same place on
-most of them. Every page's containers are scored by the running text they hold;
-the best one votes for its generalised path (tags with classes, without
+most of them. On every page the deepest container that holds the whole article
+votes for its generalised path (tags with classes, without
 numbers). Spark counts the votes per host, and every page is read again at the
 host's winning path, or at its own best container where that path is missing.
 """
@@ -47,18 +47,23 @@ UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 #: A new one of these ends an open one of the same group.
 SELF_CLOSING = {"p": "p", "li": "li", "dt": "d", "dd": "d", "tr": "tr", "td": "t", "th": "t", "option": "option"}
 CONTAINERS = frozenset("article main section div td body html".split())
+#: Elements that mark an article, and those whose text is never a stray line.
+ARTICLE = ("article", "main")
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 SPACE = re.compile(r"\s+")
 DIGITS = re.compile(r"\d+")
 
 
-def blocks_of(html: str | None) -> tuple[list[str], list[int], list[str], list[int]]:
+def blocks_of(html: str | None) -> tuple[list[str], list[int], list[str], list[int], list[bool]]:
     """Text blocks of a page, and where they lie.
 
     Returns the blocks' text, the container of each (a position in the third
-    list), every container's generalised path, and every container's parent. Blocks inside boilerplate elements are left out.
+    list), every container's generalised path, every container's parent, and
+    whether each block is a heading or paragraph. Blocks inside boilerplate elements are left out.
     """
     blocks: list[str] = []
     inside: list[int] = []
+    prose: list[bool] = []
     paths, parents = [""], [-1]
     stack: list[tuple[str, int, bool]] = []  # tag, container, boilerplate
     text: list[str] = []
@@ -70,6 +75,7 @@ def blocks_of(html: str | None) -> tuple[list[str], list[int], list[str], list[i
         if line:
             blocks.append(line)
             inside.append(container)
+            prose.append(bool(stack) and stack[-1][0] in PROSE)
 
     html, end = html or "", 0
     for m in MARKUP.finditer(html):
@@ -113,19 +119,31 @@ def blocks_of(html: str | None) -> tuple[list[str], list[int], list[str], list[i
     if not hidden:
         text.append(html[end:])
     flush()
-    return blocks, inside, paths, parents
+    return blocks, inside, paths, parents, prose
 
 
-def _best_container(blocks: list[str], inside: list[int], paths: list[str], parents: list[int]) -> int:
-    """The deepest container that holds most of the page's running text."""
-    held = [0.0] * len(paths)
-    for block, k in zip(blocks, inside):
-        held[k] += len(block)
+def _best_container(blocks: list[str], inside: list[int], paths: list[str], parents: list[int], prose: list[bool]) -> int:
+    """The deepest container that holds the whole article.
+
+    Where article or main elements hold most of the text, that is the outermost of
+    them, or what encloses them all. On other pages a container is left for one
+    inside it only if no heading or paragraph and just a few stray characters lie outside.
+    """
+    marked = [False] * len(paths)
+    for k in range(1, len(paths)):
+        marked[k] = marked[parents[k]] or paths[k][len(paths[parents[k]]) + 1 :].startswith(ARTICLE)
+    only_marked = 2 * sum(len(b) for b, k in zip(blocks, inside) if marked[k]) > sum(map(len, blocks))
+    held, parts = [0] * len(paths), [0] * len(paths)
+    for block, k, p in zip(blocks, inside, prose):
+        if marked[k] or not only_marked:
+            held[k] += len(block)
+            parts[k] += p
     for k in range(len(paths) - 1, 0, -1):
         held[parents[k]] += held[k]
+        parts[parents[k]] += parts[k]
     best = 0
     for k in range(1, len(paths)):
-        if parents[k] == best and held[k] >= 0.6 * held[0] > 0:
+        if parents[k] == best and not (only_marked and marked[best]) and parts[k] == parts[0] and held[k] >= 0.95 * held[0]:
             best = k
     return best
 
@@ -140,18 +158,18 @@ def _below(tops: list[int], parents: list[int]) -> list[bool]:
 
 def vote(html: str | None) -> str | None:
     """Generalised path of the page's best container; NULL for a page without text."""
-    blocks, inside, paths, parents = blocks_of(html)
-    return paths[_best_container(blocks, inside, paths, parents)] if blocks else None
+    blocks, inside, paths, parents, prose = blocks_of(html)
+    return paths[_best_container(blocks, inside, paths, parents, prose)] if blocks else None
 
 
 def main_text(html: str | None, path: str | None) -> str:
     """Text blocks of all containers at ``path``, or of the page's own best container, joined by line breaks."""
-    blocks, inside, paths, parents = blocks_of(html)
+    blocks, inside, paths, parents, prose = blocks_of(html)
     if not blocks:
         return ""
     wanted = _below([k for k, p in enumerate(paths) if p == path], parents)
     if not any(wanted[k] for k in inside):
-        wanted = _below([_best_container(blocks, inside, paths, parents)], parents)
+        wanted = _below([_best_container(blocks, inside, paths, parents, prose)], parents)
     return "\n".join(b for b, k in zip(blocks, inside) if wanted[k])
 
 

@@ -245,6 +245,9 @@ def test_pages_follow_their_hosts_layout(spark):
         ("<div class='content has-sidebar'><p>a</p><div id='cookie-notice'>ok</div><div style='display: none'>x</div></div>", "a"),
         ("<article><p>a &lt; b<script>if (a</b) {}</script></p><form>f</form><section class='comments'><p>c</p></section></article>", "a < b"),
         ("<header>site</header><ul class='menu'><li>m</ul><article><ul><li>one<li>two</ul><!-- <p>no</p> --></article>", "one\ntwo"),
+        ("<article><h1>Title</h1><p>Lead</p><div class='entry-content'><p>" + "long text " * 40 + "end</p></div></article>", "Title\nLead\n" + "long text " * 40 + "end"),
+        ("<body><div class='post'><h1>Title</h1><div class='intro'><p>Lead</p></div><div class='text'><p>" + "more " * 90 + "end</p></div></div><div>stray</div>", "Title\nLead\n" + "more " * 90 + "end"),
+        ("<body><div>stray</div><div class='w-1/2'><article><p>first one</p></article><article><p>second</p></article></div>", "first one\nsecond"),
     ],
 )
 def test_main_text_leaves_out_what_is_not_the_article(html, text):
