@@ -15,7 +15,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.llm.graph import components
@@ -47,14 +47,14 @@ def text_fingerprint(text: str | None, words_per_shingle: int) -> int:
     return int.from_bytes(np.packbits(total * 2 > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, words_per_shingle: int) -> DataFrame:
-    """(doc_id, fingerprint as a signed 64-bit integer) of every whole text."""
+def fingerprint_of(text: str | Column, words_per_shingle: int) -> Column:
+    """Fingerprint of a whole text as a signed 64-bit integer."""
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([text_fingerprint(t, words_per_shingle) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+    return fingerprint(text).alias("fingerprint")
 
 
 def _ranges(radius: int) -> list[int]:
@@ -151,15 +151,12 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     return cells.groupBy(F.pmod("cell", F.lit(tasks)).alias("task")).applyInPandas(compare, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, radius: int = 2) -> DataFrame:
-    """Group documents whose SimHash fingerprints link at ``radius`` or fewer differing bits.
+def _grouped(docs: DataFrame, words_per_shingle: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, fingerprint) of every row, and (fingerprint, component, component_id) of every fingerprint.
 
-    Returns one row per row of ``docs``: doc_id, fingerprint (16 hex digits),
-    component_id (the smallest doc_id reachable over links, itself included).
-    NULL, empty and blank texts share fingerprint zero. Columns of ``docs``
-    other than doc_id and text are not read. An empty table gives no rows.
+    component_id is NULL where no row of the component has a doc_id.
     """
-    prints = stage(fingerprints(docs, words_per_shingle), "fingerprints")
+    prints = stage(docs.select("doc_id", fingerprint_of("text", words_per_shingle)), "fingerprints")
     firsts = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-groups")
     links = fingerprint_links(firsts.select("fingerprint"), radius)
     member = components(links)
@@ -167,7 +164,18 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, radius: int = 2
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = named.join(least, "component").select("fingerprint", "component_id")
+    return prints, named.join(least, "component").select("fingerprint", "component", "component_id")
+
+
+def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, radius: int = 2) -> DataFrame:
+    """Group documents whose SimHash fingerprints link at ``radius`` or fewer differing bits.
+
+    Returns one row per row of ``docs``: doc_id, fingerprint (16 hex digits),
+    component_id (the smallest doc_id reachable over links, itself included).
+    NULL, empty and blank texts share fingerprint zero. Columns of ``docs``
+    other than doc_id and text are not read. An empty table gives no rows.
+    """
+    prints, groups = _grouped(docs, words_per_shingle, radius)
     return prints.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
@@ -177,6 +185,13 @@ def keep_first_of_each_group(docs: DataFrame, words_per_shingle: int = 3, radius
     """``docs`` without near-duplicates: the row with the smallest doc_id of each group stays.
 
     All columns are returned unchanged. Rows that repeat a doc_id stay together.
+    Of a group in which no row has a doc_id, one row stays.
     """
-    kept = near_duplicates(docs, words_per_shingle, radius).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    prints, groups = _grouped(docs, words_per_shingle, radius)
+    first = prints.join(groups, "fingerprint").where("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    if prints.where("doc_id IS NULL").isEmpty():
+        return kept
+    rows = docs.where("doc_id IS NULL").select(F.struct(*docs.columns).alias("row"), fingerprint_of("text", words_per_shingle))
+    nameless = rows.join(groups.where("component_id IS NULL"), "fingerprint")
+    return kept.union(nameless.groupBy("component").agg(F.min_by("row", F.xxhash64("row.text")).alias("row")).select("row.*"))

@@ -69,6 +69,15 @@ def test_simhash_groups_equal_brute_force(spark, docs):
     assert kept.columns == docs.columns and 24 not in {r.doc_id for r in kept.collect()}
 
 
+def test_documents_without_an_id_are_kept_once(spark, docs):
+    alone, twice, copied = prose(501, 60), prose(502, 60), prose(3, 60)
+    nameless = spark.createDataFrame([(None, t, "en", "s0", "") for t in (alone, twice, twice, copied)], DOC)
+    kept = simhash.keep_first_of_each_group(docs.union(nameless))
+    rows = kept.collect()
+    assert kept.columns == docs.columns and sorted(r.text for r in rows if r.doc_id is None) == sorted([alone, twice])
+    assert sum(r.text == copied for r in rows) == 1
+
+
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
 def test_bit_sliced_pairs_equal_popcounts(radius):
     rng = np.random.default_rng(radius)
