@@ -235,6 +235,25 @@ def test_licence_scan_equals_a_plain_dice(spark, docs):
     assert licences.scan(every.limit(0), licences.templates(spark)).count() == 0
 
 
+def test_each_licence_is_reported_under_its_own_name(spark):
+    gnu = "This {} is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by\nthe Free Software Foundation, either version {} of the License, or\n(at your option) any later version."
+    headers = {
+        "GPL-2.0": gnu.format("program", ";", "", "2"),
+        "GPL-3.0": gnu.format("program", ":", "", "3"),
+        "LGPL-2.1": gnu.format("library", ";", "Lesser ", "2.1"),
+        "LGPL-3.0": gnu.format("program", ":", "Lesser ", "3"),
+        "AGPL-3.0": gnu.format("program", ":", "Affero ", "3"),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "BSD-2-Clause": "\n\n".join(licences.BSD),
+        "BSD-3-Clause": "\n\n".join([*licences.BSD, licences.BSD_NAMES]),
+    }
+    cases = [*headers.items(), ("BSD-2-Clause", "\n".join(licences.BSD)), ("BSD-3-Clause", "\n".join([*licences.BSD, licences.BSD_NAMES])), *licences.PARAGRAPHS]
+    rows = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.licence) for r in licences.scan(rows, licences.templates(spark)).collect())
+    assert found == [(k, licence) for k, (licence, _) in enumerate(cases)]
+    assert {licence for licence, _ in cases} == set(licences.NAMES)
+
+
 def test_pages_follow_their_hosts_layout(spark):
     body = "<div class='post-{k}'><h1>T{k}</h1><p>{a}<p>caf&eacute; &amp; {b}</div>"
     frame = "<html><body><nav>menu</nav>{x}<div class='sidebar'>{s}</div><div class='comments'><p>nice</p></div><footer>f</footer></body></html>"
