@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm import decontaminate, embeddings, licences, packing, pages, quality, simhash, toxicity, wavelet
+from arrears.llm import decontaminate, embeddings, licences, packing, pages, quality, repeats, simhash, toxicity, wavelet
 from arrears.llm.text import read_vocabulary, text_session
 from arrears.llm.training import remainder
 from arrears.session import fresh_folder
@@ -105,3 +105,8 @@ def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, licence, similarity and number of notices of every document that carries a licence."""
     docs = table(spark, folder, "documents")
     return licences.scan(docs, licences.templates(spark))
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, words, removed words and a checksum of what is left of every document without its repeated passages."""
+    return repeats.repeat_report(table(spark, folder, "documents"), window=35)
