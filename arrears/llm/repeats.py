@@ -179,14 +179,16 @@ def drop_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     placed = _placed(docs)
     paths = stage(_all_paths(placed, window), "paths")
     groups = paths.groupBy("anchor").agg(F.count("*").alias("n"), F.min("words").alias("low"), F.max("words").alias("high")).where("n > 1")
-    shared = paths.join(groups.select("anchor", (F.col("low") == F.col("high")).alias("whole")), "anchor")
+    # Stored first, so that the join may split a hot anchor over several tasks, or broadcast a small side.
+    groups = stage(groups.select("anchor", (F.col("low") == F.col("high")).alias("whole")), "anchors")
+    shared = paths.join(groups, "anchor")
     path = F.struct("start", "windows", "anchor")
     places = stage(
         shared.groupBy("id", "print").agg(F.collect_set(F.when(F.col("whole"), F.struct("start", "windows"))).alias("paths"), F.collect_set(F.when(~F.col("whole"), path)).alias("branching")),
         "repeated-paths",
     )
     edges = stage(_edges(placed.join(places.where(F.size("branching") > 0).drop("paths"), ["id", "print"]), window), "edges")
-    often = edges.groupBy("anchor", "edge").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    often = stage(edges.groupBy("anchor", "edge").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-edges")
     single = edges.join(often, ["anchor", "edge"]).groupBy("id", "print").agg(F.collect_set("start").alias("edges"))
     found = stage(places.drop("branching").join(single, ["id", "print"], "left").where("size(paths) > 0 or edges is not null"), "repeated-spans")
 
