@@ -89,76 +89,42 @@ def dim_customers(campaign_customers: DataFrame, customers: DataFrame) -> DataFr
     )
 
 
-USER_VIEW_COLUMNS = [
-    "user_view_as_id", "user_view_as_email", "user_view_is_agent", "user_id", "manager_id",
-    "email", "full_name", "is_superadmin", "company_id", "company_name", "role_id",
-    "role_name", "is_agent", "campaign_id", "campaign_name", "campaign_status", "campaign_type",
-]
-
-
 def dim_user_view(roles: DataFrame, users: DataFrame, companies: DataFrame,
                   campaigns: DataFrame) -> DataFrame:
     """Visibility table: who may see which user, company and campaign rows.
 
     Inputs are ``dim_roles``, ``dim_users``, ``dim_companies`` and
-    ``dim_campaigns``. Every role row pairs with every campaign row of its
-    company. Each pair is emitted once with the user as viewer and again,
-    when the role row names a manager, with that manager as viewer: the
-    manager's email and agent flag come from their own active account and
-    role in that company (NULL when absent, one row per matching role).
-    Visibility is one level deep and company wide.
+    ``dim_campaigns``. A role row is shown to its own user and, if it names a
+    manager, to that manager, whose email and agent flag come from their own
+    active account and role in that company (NULL when absent, one row per
+    matching role). What a viewer sees is company wide and one level deep, so the
+    viewers of every role row are settled first, on tables of staff size, and
+    the company's campaigns join last.
     """
-    r = roles.alias("r")
-    u = users.select("id", "email", "full_name", "is_superadmin").alias("u")
-    c = companies.select("id", "name").alias("c")
-    k = campaigns.select("id", "company_id", "name", "latest_status", "type").alias("k")
-    base = (
-        r.join(u, F.col("u.id") == F.col("r.user_id"), "inner")
-        .join(c, F.col("c.id") == F.col("r.company_id"), "inner")
-        .join(k, F.col("k.company_id") == F.col("c.id"), "inner")
-        .select(
-            F.col("u.id").alias("user_id"),
-            F.col("u.email").alias("email"),
-            F.col("u.full_name").alias("full_name"),
-            F.col("u.is_superadmin").alias("is_superadmin"),
-            F.col("r.manager_id").alias("manager_id"),
-            F.col("c.id").alias("company_id"),
-            F.col("c.name").alias("company_name"),
-            F.col("r.users_roles_unique_id").alias("role_id"),
-            F.col("r.role_name").alias("role_name"),
-            F.col("r.is_agent").alias("is_agent"),
-            F.col("k.id").alias("campaign_id"),
-            F.col("k.name").alias("campaign_name"),
-            F.col("k.latest_status").alias("campaign_status"),
-            F.col("k.type").alias("campaign_type"),
-        )
-    )
-    # Both branches start from the same fan-out join; Spark computes its
-    # shuffles once and reuses them for the second branch.
-    as_self = base.select(
-        F.col("user_id").alias("user_view_as_id"),
-        F.col("email").alias("user_view_as_email"),
-        F.col("is_agent").alias("user_view_is_agent"),
-        *base.columns,
-    )
-    mgr = users.select(F.col("id").alias("mgr_id"), F.col("email").alias("user_view_as_email"))
-    mgr_roles = roles.select(
-        F.col("user_id").alias("mr_user_id"),
-        F.col("company_id").alias("mr_company_id"),
-        F.col("is_agent").alias("user_view_is_agent"),
-    )
-    as_manager = (
-        base.where(F.col("manager_id").isNotNull())
-        .join(mgr, F.col("manager_id") == F.col("mgr_id"), "left")
-        .join(
-            mgr_roles,
-            (F.col("manager_id") == F.col("mr_user_id")) & (F.col("company_id") == F.col("mr_company_id")),
-            "left",
-        )
-        .select(F.col("manager_id").alias("user_view_as_id"), "user_view_as_email", "user_view_is_agent",
-                *base.columns)
+    account = users.select(F.col("id").alias("viewer"), F.col("email").alias("viewer_email"))
+    flags = roles.select(F.col("user_id").alias("viewer"), "company_id", F.col("is_agent").alias("viewer_is_agent"))
+    # Each manager is looked up once per company, however many people report to them.
+    managers = (
+        roles.where("manager_id IS NOT NULL").select(F.col("manager_id").alias("viewer"), "company_id").distinct()
+        .join(account, "viewer", "left")
+        .join(flags, ["viewer", "company_id"], "left")
+    )
+    staff = users.select(F.col("id").alias("user_id"), "email", "full_name", "is_superadmin")
+    firms = companies.select(F.col("id").alias("company_id"), F.col("name").alias("company_name"))
+    seats = roles.join(staff, "user_id").join(firms, "company_id")
+    to_self = seats.select("*", F.col("user_id").alias("viewer"), F.col("email").alias("viewer_email"), F.col("is_agent").alias("viewer_is_agent"))
+    to_manager = seats.withColumn("viewer", F.col("manager_id")).join(managers, ["viewer", "company_id"])
+    offers = campaigns.select(
+        "company_id", F.col("id").alias("campaign_id"), F.col("name").alias("campaign_name"),
+        F.col("latest_status").alias("campaign_status"), F.col("type").alias("campaign_type"),
+    )
+    return to_self.unionByName(to_manager).join(offers, "company_id").select(
+        F.col("viewer").alias("user_view_as_id"), F.col("viewer_email").alias("user_view_as_email"),
+        F.col("viewer_is_agent").alias("user_view_is_agent"),
+        "user_id", "manager_id", "email", "full_name", "is_superadmin", "company_id", "company_name",
+        F.col("users_roles_unique_id").alias("role_id"), "role_name", "is_agent",
+        "campaign_id", "campaign_name", "campaign_status", "campaign_type",
     )
-    return as_self.unionByName(as_manager).select(*USER_VIEW_COLUMNS)
 
 
 def dim_waba_chat(chats: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def debtor_reply_waits(chats: DataFrame) -> DataFrame:
     moments = sent.groupBy("wa_chat_room_id", "sent_timestamp").agg(
         F.bool_or(outbound).alias("answers"), F.min(F.when(outbound, F.col("user_id"))).alias("by")
     )
-    later = Window.partitionBy("wa_chat_room_id").orderBy("sent_timestamp").rowsBetween(1, Window.unboundedFollowing)
+    # Read backwards, what comes later is a growing frame that is never worked out anew.
+    later = Window.partitionBy("wa_chat_room_id").orderBy(F.desc("sent_timestamp")).rowsBetween(Window.unboundedPreceding, -1)
     answer = F.min(F.when(F.col("answers"), F.struct(F.col("sent_timestamp").alias("at"), "by"))).over(later)
     known = moments.withColumn("answer", answer).select("wa_chat_room_id", "sent_timestamp", "answer")
     waits = (
