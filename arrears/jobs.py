@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from arrears.flows.warehouse import publish, write_concurrently
-from arrears.plans import assignments, gold, messages, reporting_line, silver, waiting
+from arrears.plans import assignments, breaches, gold, messages, reporting_line, silver, templates, waiting
 from arrears.session import configure, shared_dir
 from arrears.sinks.table_store import TableStore
 from arrears.sources.database import ParquetSource, snapshot
@@ -276,3 +276,15 @@ def reporting_tree_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Message totals of each manager's whole team, through all levels of the reporting line."""
     _, t = _tables(spark, source_dir)
     return reporting_line.reporting_tree_totals(t("companies_users_managers"), messages.message_funnel(t("wa_chats")))
+
+
+def account_limit_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods in which an account had more chats open than its limit, with the agents who opened them."""
+    _, t = _tables(spark, source_dir)
+    return breaches.account_limit_breaches(t("wa_chat_rooms"), t("wa_accounts"))
+
+
+def template_replies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages sent with each template and how many drew a reply within a day."""
+    _, t = _tables(spark, source_dir)
+    return templates.template_replies(t("wa_chats"), t("wa_campaign_details"))
