@@ -10,7 +10,8 @@ host's winning path, or at its own best container where that path is missing.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from hashlib import md5
 from html import unescape
 
 import pandas as pd
@@ -22,7 +23,7 @@ from arrears.llm.text import sent_if_small
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>"
     r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|object|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attributes>(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>",
     re.S | re.I,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -36,11 +37,13 @@ BOILERPLATE_TAGS = frozenset("nav footer aside form button dialog menu head".spl
 NEVER_SKIPPED = frozenset("html body main article header h1 h2 h3 h4 h5 h6".split())
 #: Parts of class, id and role names that mark menus, notices, adverts and comments.
 BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|commentlist|respond|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notice|alert|pagination|pager|popup|promo\w*|related|recommend\w*|share|sharing|sidebar|side|skip|social|"
-    r"sponsor\w*|subscribe|tags|toolbar|topbar|widget|complementary|contentinfo|site-header|page-header|header)(?:$|[\s_-])",
+    r"(?:^|\s)(?:side|(?:site|page|top|main|global)?[_-]?header)(?:$|\s)|(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|commentlist|respond|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|"
+    r"nav|navbar|navigation|newsletter|notice|alert|pagination|pager|popup|promo\w*|related|recommend\w*|share|sharing|sidebar|skip|social|"
+    r"sponsor\w*|subscribe|tags|toolbar|topbar|widget|complementary|contentinfo)(?:$|[\s_-])",
     re.I,
 )
+#: Names of adverts, which also stand within a line.
+ADVERT = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*)(?:$|[\s_-])", re.I)
 #: Names that only say what stands beside an element, and styles that hide it.
 BESIDE = re.compile(r"\b(?:has|with|no|without)[-_][\w-]+", re.I)
 UNSEEN = re.compile(r"display\s*:\s*none", re.I)
@@ -54,17 +57,25 @@ SPACE = re.compile(r"\s+")
 DIGITS = re.compile(r"\d+")
 
 
-def blocks_of(html: str | None) -> tuple[list[str], list[int], list[str], list[int], list[bool]]:
+def _names(attributes: str) -> str:
+    """Class, id and role names of an element."""
+    return " ".join(a or b or c for a, b, c in NAMED.findall(attributes))
+
+
+def blocks_of(html: str | None) -> tuple[list[str], list[int], list[str], list[int], list[bool], list[str]]:
     """Text blocks of a page, and where they lie.
 
     Returns the blocks' text, the container of each (a position in the third
-    list), every container's generalised path, every container's parent, and
-    whether each block is a heading or paragraph. Blocks inside boilerplate elements are left out.
+    list), every container's generalised path, every container's parent, whether
+    each block is a heading or paragraph, and every container's tag. A path is a
+    hash of the tags and classes on it, so deep pages stay small. Blocks inside
+    boilerplate elements are left out.
     """
     blocks: list[str] = []
     inside: list[int] = []
     prose: list[bool] = []
-    paths, parents = [""], [-1]
+    paths, parents, tags = [""], [-1], [""]
+    opened: Counter[str] = Counter()
     stack: list[tuple[str, int, bool]] = []  # tag, container, boilerplate
     text: list[str] = []
     container, hidden = 0, False
@@ -86,6 +97,18 @@ def blocks_of(html: str | None) -> tuple[list[str], list[int], list[str], list[i
         if not tag:
             continue
         if tag in INLINE:
+            # Within a line only adverts are left out, with all that they enclose.
+            if m["close"]:
+                if opened[tag]:
+                    while stack[-1][0] != tag:
+                        opened[stack.pop()[0]] -= 1
+                    stack.pop()
+                    opened[tag] -= 1
+                    hidden = bool(stack) and stack[-1][2]
+            elif tag not in VOID and (opened[tag] or m["attributes"] and ADVERT.search(_names(m["attributes"]))):
+                stack.append((tag, container, True))
+                opened[tag] += 1
+                hidden = True
             continue
         if tag in VOID:
             if not hidden:
@@ -93,62 +116,67 @@ def blocks_of(html: str | None) -> tuple[list[str], list[int], list[str], list[i
             continue
         flush()
         if m["close"]:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-            if depth is None:
+            if not opened[tag]:
                 continue
-            del stack[depth:]
+            while True:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == tag:
+                    break
         else:
             if tag in SELF_CLOSING or tag in CONTAINERS or tag[0] == "h":
                 group = SELF_CLOSING.get(tag, "p")
                 if stack and SELF_CLOSING.get(stack[-1][0]) in (group, "p"):
-                    stack.pop()
+                    opened[stack.pop()[0]] -= 1
             top = stack[-1] if stack else ("", 0, False)
             attributes = m["attributes"]
-            names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)) if attributes else ""
+            names = _names(attributes) if attributes else ""
             # A header inside an article holds its title; elsewhere it is the page's.
-            page_header = tag == "header" and not any(t in ("article", "main") for t, _, _ in stack)
+            page_header = tag == "header" and not (opened["article"] or opened["main"])
             named = bool(names) and tag not in NEVER_SKIPPED and bool(BOILERPLATE_NAMES.search(BESIDE.sub(" ", names)))
             skipped = top[2] or tag in BOILERPLATE_TAGS or page_header or named or bool(attributes and UNSEEN.search(attributes))
             own = top[1]
             if tag in CONTAINERS:
-                paths.append(f"{paths[own]}/{tag}{'.' + DIGITS.sub('0', names.strip()) if names.strip() else ''}")
+                paths.append(md5(f"{paths[own]}/{tag}.{DIGITS.sub('0', names.strip())}".encode("utf-8", "replace")).hexdigest())
                 parents.append(own)
+                tags.append(tag)
                 own = len(paths) - 1
             stack.append((tag, own, skipped))
+            opened[tag] += 1
         _, container, hidden = stack[-1] if stack else ("", 0, False)
     if not hidden:
         text.append(html[end:])
     flush()
-    return blocks, inside, paths, parents, prose
+    return blocks, inside, paths, parents, prose, tags
 
 
-def _best_container(blocks: list[str], inside: list[int], paths: list[str], parents: list[int], prose: list[bool]) -> int:
+def _best_container(blocks: list[str], inside: list[int], tags: list[str], parents: list[int], prose: list[bool]) -> int:
     """The deepest container that holds the whole article.
 
     Where article or main elements hold most of the text, that is the outermost of
     them, or what encloses them all. On other pages a container is left for one
     inside it only if no heading or paragraph and just a few stray characters lie outside.
     """
-    marked = [False] * len(paths)
-    for k in range(1, len(paths)):
-        marked[k] = marked[parents[k]] or paths[k][len(paths[parents[k]]) + 1 :].startswith(ARTICLE)
+    marked = [False] * len(tags)
+    for k in range(1, len(tags)):
+        marked[k] = marked[parents[k]] or tags[k] in ARTICLE
     only_marked = 2 * sum(len(b) for b, k in zip(blocks, inside) if marked[k]) > sum(map(len, blocks))
-    held, parts = [0] * len(paths), [0] * len(paths)
+    held, parts = [0] * len(tags), [0] * len(tags)
     for block, k, p in zip(blocks, inside, prose):
         if marked[k] or not only_marked:
             held[k] += len(block)
             parts[k] += p
-    for k in range(len(paths) - 1, 0, -1):
+    for k in range(len(tags) - 1, 0, -1):
         held[parents[k]] += held[k]
         parts[parents[k]] += parts[k]
     best = 0
-    for k in range(1, len(paths)):
+    for k in range(1, len(tags)):
         if parents[k] == best and not (only_marked and marked[best]) and parts[k] == parts[0] and held[k] >= 0.95 * held[0]:
             best = k
     return best
 
 
-def _below(tops: list[int], parents: list[int]) -> list[bool]:
+def _below(tops: set[int], parents: list[int]) -> list[bool]:
     """For each container, whether it is one of ``tops`` or lies inside one."""
     found = [k in tops for k in range(len(parents))]
     for k in range(1, len(parents)):
@@ -158,18 +186,27 @@ def _below(tops: list[int], parents: list[int]) -> list[bool]:
 
 def vote(html: str | None) -> str | None:
     """Generalised path of the page's best container; NULL for a page without text."""
-    blocks, inside, paths, parents, prose = blocks_of(html)
-    return paths[_best_container(blocks, inside, paths, parents, prose)] if blocks else None
+    blocks, inside, paths, parents, prose, tags = blocks_of(html)
+    return paths[_best_container(blocks, inside, tags, parents, prose)] if blocks else None
 
 
 def main_text(html: str | None, path: str | None) -> str:
-    """Text blocks of all containers at ``path``, or of the page's own best container, joined by line breaks."""
-    blocks, inside, paths, parents, prose = blocks_of(html)
+    """Text blocks of all containers at ``path``, joined by line breaks.
+
+    The page's own best container is taken where that path is missing, or holds
+    less than half of the headings' and paragraphs' text that the other does.
+    """
+    blocks, inside, paths, parents, prose, tags = blocks_of(html)
     if not blocks:
         return ""
-    wanted = _below([k for k, p in enumerate(paths) if p == path], parents)
-    if not any(wanted[k] for k in inside):
-        wanted = _below([_best_container(blocks, inside, paths, parents, prose)], parents)
+
+    def held(wanted: list[bool]) -> int:
+        return sum(len(b) for b, k, p in zip(blocks, inside, prose) if p and wanted[k])
+
+    wanted = _below({k for k, p in enumerate(paths) if p == path}, parents)
+    own = _below({_best_container(blocks, inside, tags, parents, prose)}, parents)
+    if not any(wanted[k] for k in inside) or 2 * held(wanted) < held(own):
+        wanted = own
     return "\n".join(b for b, k in zip(blocks, inside) if wanted[k])
 
 
@@ -198,12 +235,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     and html are not read.
     """
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            path = batch["path"].where(batch["path"].notna(), None)
-            text = [main_text(h, p) for h, p in zip(batch["html"], path)]
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": text, "n_chars": [len(t) for t in text]})
+    @F.pandas_udf("string")
+    def extract(html: pd.Series, path: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, p) for h, p in zip(html, path)])
 
     winners = sent_if_small(host_paths(pages), "host-paths")
     placed = pages.select("page_id", "url", "html", host_of().alias("host")).join(winners, "host", "left")
-    return placed.select("page_id", "url", "html", "path").mapInPandas(extract, "page_id long, url string, text string, n_chars long")
+    return placed.select("page_id", "url", extract("html", "path").alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))

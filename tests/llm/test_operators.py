@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from zlib import crc32
 
 import numpy as np
@@ -275,6 +276,10 @@ def test_pages_follow_their_hosts_layout(spark):
         ("<header>site</header><ul class='menu'><li>m</ul><article><ul><li>one<li>two</ul><!-- <p>no</p> --></article>", "one\ntwo"),
         ("<article><h1>Title</h1><p>Lead</p><div class='entry-content'><p>" + "long text " * 40 + "end</p></div></article>", "Title\nLead\n" + "long text " * 40 + "end"),
         ("<body><div class='post'><h1>Title</h1><div class='intro'><p>Lead</p></div><div class='text'><p>" + "more " * 90 + "end</p></div></div><div>stray</div>", "Title\nLead\n" + "more " * 90 + "end"),
+        ("<article><div class='post-header'><h1>T</h1></div><div class='side-by-side'><p>a</p><p>b</p></div></article>", "T\na\nb"),
+        ("<article><div class='entry-header'><h1>T</h1></div><p title=it's>one</p><p>it's two</p></article>", "T\none\nit's two"),
+        ("<article><p>a <span class='ad'>buy <span>now</span> !</span>b <span class='note'>c</span></p><p>d</p></article>", "a b c\nd"),
+        ("<body><div class='site-header'><p>site</p></div><div class='side'><p>x</p></div><article><p>a</p></article></body>", "a"),
         ("<body><div>stray</div><div class='w-1/2'><article><p>first one</p></article><article><p>second</p></article></div>", "first one\nsecond"),
     ],
 )
@@ -282,6 +287,25 @@ def test_main_text_leaves_out_what_is_not_the_article(html, text):
     assert pages.main_text(html, pages.vote(html)) == text
 
 
+def test_an_article_off_the_hosts_winning_path_is_found():
+    usual = "<body><article class='story'><p>" + prose(1, 60) + "</p></article></body>"
+    other = "<body><article class='story'><p>A caption.</p></article><article class='long-read'><h1>T</h1><p>" + prose(2, 60) + "</p></article></body>"
+    assert pages.main_text(other, pages.vote(usual)) == "A caption.\nT\n" + prose(2, 60)
+
+
+@pytest.mark.parametrize("page", ["<div class='x'><p>a</p></div>" * 100_000, "<div class='x'><p>a</p></b></li>" * 100_000])
+def test_pages_of_very_many_containers_take_linear_time(page):
+    start = time.monotonic()
+    assert pages.main_text(page, pages.vote(page)).count("a") == 100_000
+    assert time.monotonic() - start < 30
+
+
+def test_page_ids_beside_a_null_come_back_unchanged(spark):
+    rows = [(2**53 + 1, "u", "<p>a</p>"), (None, "u", "<p>b\U0001f600</p>")]
+    got = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
+    assert {(r.page_id, r.text, r.n_chars) for r in got} == {(2**53 + 1, "a", 1), (None, "b\U0001f600", 2)}
+
+
 def test_transcripts_recover_roles(spark):
     # Made-up chats for the test.
     turns = [(c, t, r, f"{m}{prose(c * 10 + t, 12)}\n{prose(c, 5)}") for c in range(30) for t, (r, m) in enumerate([("system", "System: "), ("user", "User: "), ("assistant", "Bot: "), ("user", "User: ")])]
