@@ -27,8 +27,6 @@ from arrears.llm.training import fit_logistic, labelled_sample
 
 #: Labelled documents that the lexicon and the weights are fitted on, at most.
 TRAINING_DOCS = 20_000
-#: Words and stems the learned lexicon holds, at most.
-LEXICON_SIZE = 5_000
 
 #: Closed word classes of the grammar, in the languages of the corpus.
 TARGETS = "you your yours yourself u ur he she they him her them his their du dich dir ihr euch sie tu toi te vous lui elle tú ti usted ustedes ellos".split()
@@ -185,7 +183,6 @@ def learn_lexicon(sample: DataFrame) -> tuple[dict[str, float], dict[str, float]
         both.withColumn("surprise", surprise)
         .where((F.col("surprise") > limit) & (share > max(0.6, 2 * base / (1 + base))))
         .orderBy(F.desc("surprise"), F.desc(F.length("word")), "word", "forms")
-        .limit(LEXICON_SIZE)
         .collect()
     )
     words: dict[str, float] = {}
@@ -215,8 +212,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS
 
     rows = sample.mapInPandas(contexts, "label int, x array<double>").groupBy("label", "x").count().toPandas()
     x = np.array([list(v) for v in rows["x"]], float).reshape(-1, CONTEXTS)
-    repeats = np.minimum(rows["count"].to_numpy(), 1000).astype(int)
-    grammar.weights = fit_logistic(np.repeat(x, repeats, axis=0), np.repeat(rows["label"].to_numpy(), repeats), PRIOR, 0.5)
+    grammar.weights = fit_logistic(x, rows["label"].to_numpy(), PRIOR, 0.5, rows["count"].to_numpy())
     return grammar
 
 

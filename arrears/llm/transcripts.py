@@ -123,6 +123,14 @@ def train(turns: DataFrame) -> TurnModel:
     return TurnModel(np.log(first / first.sum()), np.log(change / change.sum(axis=1, keepdims=True)), values, unseen)
 
 
+#: pandas would round long ids beside a NULL, so they pass through it as text.
+ID_AS_TEXT = "CAST(conv_id AS STRING) AS conv_id"
+
+
+def _by_text_id(df: DataFrame) -> DataFrame:
+    return df.withColumn("conv_id", F.col("conv_id").cast("long"))
+
+
 def parse(transcripts: DataFrame, model: TurnModel) -> DataFrame:
     """One row per turn of every transcript (conv_id, text): conv_id, turn, role, text.
 
@@ -135,7 +143,7 @@ def parse(transcripts: DataFrame, model: TurnModel) -> DataFrame:
             rows = [(c, k, role, text) for c, t in zip(batch["conv_id"], batch["text"]) for k, (role, text) in enumerate(model.turns(t))]
             yield pd.DataFrame(rows, columns=["conv_id", "turn", "role", "text"])
 
-    return transcripts.select("conv_id", "text").mapInPandas(split, "conv_id long, turn int, role string, text string")
+    return _by_text_id(transcripts.selectExpr(ID_AS_TEXT, "text").mapInPandas(split, "conv_id string, turn int, role string, text string"))
 
 
 def render(turns: list[tuple[str, str]]) -> str:
@@ -151,4 +159,4 @@ def format_chats(transcripts: DataFrame, model: TurnModel) -> DataFrame:
             turns = [model.turns(t) for t in batch["text"]]
             yield pd.DataFrame({"conv_id": batch["conv_id"], "roles": [[r for r, _ in x] for x in turns], "chat": [render(x) for x in turns]})
 
-    return transcripts.select("conv_id", "text").mapInPandas(rendered, "conv_id long, roles array<string>, chat string")
+    return _by_text_id(transcripts.selectExpr(ID_AS_TEXT, "text").mapInPandas(rendered, "conv_id string, roles array<string>, chat string"))

@@ -15,7 +15,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from arrears.llm.text import encoder_for
@@ -148,8 +148,8 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, vocab
         encoder, part = encoder_for(spec.value), TaskContext.get().partitionId()
         shard, held, tokens = 0, [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
-                held.append((None if doc_id != doc_id or doc_id is None else int(doc_id), encoder.encode(text) + end))
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                held.append((None if doc_id is None else int(doc_id), encoder.encode(text) + end))
                 tokens += len(held[-1][1]) // 4
                 if tokens >= SHARD_TOKENS:
                     yield pd.DataFrame([_shard_row(part, shard, held, digits)])
@@ -158,6 +158,8 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, vocab
             yield pd.DataFrame([_shard_row(part, shard, held, digits)])
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # pandas would round long ids beside a NULL, so they reach it as text.
+    ordered = ordered.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
     ordered.mapInPandas(build, SHARDS).write.option("compression", "zstd").parquet(path)
 
 
@@ -168,8 +170,15 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     (of the little-endian 32-bit ids).
     """
     shards = spark.read.schema(SHARDS).parquet(path)
-    before = F.sum("n_tokens").over(Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1))
-    bases = shards.select("part", "shard", "n_tokens").select("part", "shard", F.coalesce(before, F.lit(0)).alias("base"))
+    sizes = shards.select("part", "shard", "n_tokens")
+
+    def before(column: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    # Only one row per file is summed in one task; shards are summed file by file.
+    parts = sizes.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", before("n", Window.orderBy("part")).alias("part_base"))
+    within = before("n_tokens", Window.partitionBy("part").orderBy("shard"))
+    bases = sizes.withColumn("within_part", within).join(parts, "part").select("part", "shard", (F.col("part_base") + F.col("within_part")).alias("base"))
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from arrears.llm import decontaminate, embeddings, hnsw, jobs, licences, packing, pages, quality, simhash, toxicity, transcripts, wavelet
+from arrears.llm import decontaminate, embeddings, hnsw, jobs, licences, packing, pages, quality, simhash, toxicity, training, transcripts, wavelet
 from arrears.llm.graph import components
 from arrears.llm.text import WordEncoder, text_session
 
@@ -317,3 +317,30 @@ def test_transcripts_recover_roles(spark):
     assert got == [("user", "hello there\nmore"), ("assistant", "hi"), ("user", "bye")]
     shown = {r.conv_id: r.chat for r in transcripts.format_chats(chats, model).collect()}
     assert shown[2] == shown[3] == "" and shown[1].startswith("<|user|>\nhello there\nmore\n<|end|>\n<|assistant|>")
+
+
+def test_vectors_without_an_id_link_like_any_other(spark):
+    a, b, c = [1.0, 0.0, 0.1], [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    rows = [(None, a), (2**53 + 1, b), (None, b), (None, c), (None, [0.0, 1.0, 0.05]), (None, None), (4, None)]
+    got = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    key = 2**53 + 1
+    want = [(key, 2, key, True), *[(None, 2, key, False)] * 2, *[(None, 1, None, False)] * 2, (None, 0, None, False), (4, 0, 4, True)]
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
+def test_long_ids_beside_a_null_are_not_rounded(spark, vocabulary, tmp_path):
+    rows = [(2**53 + 1, "User: a"), (None, "User: b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    wavelet.write_tokens(docs, str(tmp_path / "ids"), vocabulary, 1, 49_408)
+    assert {r.doc_id for r in wavelet.read_documents(spark, str(tmp_path / "ids")).collect()} == {2**53 + 1, None}
+    turns = spark.createDataFrame([(1, 0, "user", "User: a")], "conv_id long, turn int, role string, text string")
+    chats = docs.withColumnRenamed("doc_id", "conv_id")
+    model = transcripts.train(turns)
+    assert {r.conv_id for r in transcripts.parse(chats, model).collect()} == {r.conv_id for r in transcripts.format_chats(chats, model).collect()} == {2**53 + 1, None}
+
+
+def test_weighted_rows_equal_repeated_rows():
+    rng = np.random.default_rng(2)
+    x, y, n = rng.random((30, 3)), rng.integers(0, 2, 30), rng.integers(1, 5000, 30)
+    repeated = training.fit_logistic(np.repeat(x, n, axis=0), np.repeat(y, n), np.zeros(4))
+    assert np.allclose(training.fit_logistic(x, y, np.zeros(4), counts=n), repeated, atol=1e-6)
