@@ -13,6 +13,11 @@ execution splits a workbook that holds a large share of all rows.
 
 from __future__ import annotations
 
+import re
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +29,7 @@ from arrears.schemas import (
     CALL_REPORT_HEADERS, CALL_RESULT_COLUMNS, CALL_RESULT_SCHEMA, REQUIRED_CALL_HEADERS, call_column_name,
 )
 from arrears.session import ensure_checkpoint_dir
+from arrears.sinks.fs import HadoopFS
 
 WORKBOOK_EXTENSION = ".xlsx"
 
@@ -153,12 +159,13 @@ def write_call_csv(conformed: DataFrame, accepted: DataFrame, folder: str) -> Da
 
     ``conformed`` must carry ``source_path`` and ``row_number``
     (``conform_rows(..., keep_row_number=True)``). Each file name becomes the
-    single file in ``folder/csv_name=<filename>/``: one header line with the
+    file ``folder/<filename>``: one header line with the
     25 column names, then its rows in sheet order (paths sharing a file name
     one after the other), fields quoted where they hold a comma, quote
     or newline and quotes doubled; NULL is an empty field. Header-only
     workbooks get a header-only file. Returns one row per written file.
     """
+    parts = f"{folder}/_parts-{uuid.uuid4().hex[:12]}"
     header_line = ",".join(CALL_RESULT_COLUMNS)
     body = conformed.select(
         F.col("filename").alias(CSV_FOLDER_COLUMN),
@@ -176,28 +183,26 @@ def write_call_csv(conformed: DataFrame, accepted: DataFrame, folder: str) -> Da
         .repartition(CSV_FOLDER_COLUMN)
         .sortWithinPartitions(CSV_FOLDER_COLUMN, "part", "source_path", "line_no")
         .select(CSV_FOLDER_COLUMN, "value")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(CSV_FOLDER_COLUMN)
-        .text(folder)
+        .write.partitionBy(CSV_FOLDER_COLUMN)
+        .text(parts)
     )
+    fs = HadoopFS(conformed.sparkSession)
+
+    def publish(name: str) -> None:
+        part = next(n for n in fs.list_names(f"{parts}/{name}") if n.startswith("part-"))
+        fs.move(f"{parts}/{name}/{part}", f"{folder}/{unquote(name.split('=', 1)[1])}")
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(publish, fs.list_names(parts, dirs_only=True)))
     counts = conformed.groupBy(F.col("filename").alias("c_name")).agg(F.count(F.lit(1)).alias("n"))
     return accepted.select("filename").distinct().join(counts, F.col("filename") == F.col("c_name"), "left").select(
         "filename", F.coalesce("n", F.lit(0)).cast("long").alias("data_rows")
     )
 
 
-# Characters Spark escapes as %XX in partition folder names.
-_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def _partition_value(value: str) -> str:
-    return "".join(f"%{ord(c):02X}" if (c in _ESCAPED or ord(c) < 0x20) else c for c in value)
-
-
 def csv_paths(folder: str, filenames: list[str]) -> list[str]:
-    """Folders holding the CSV files written for the given file names."""
-    return [f"{folder}/{CSV_FOLDER_COLUMN}={_partition_value(name)}" for name in filenames]
+    """Paths of the CSV files written for the given file names, safe from being read as patterns."""
+    return [f"{folder}/" + re.sub(r"([{}\[\]*?\\])", r"\\\1", name) for name in filenames]
 
 
 def load_call_csv(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -44,6 +44,15 @@ class HadoopFS:
         finally:
             stream.close()
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file a new place, in one step, instead of what lies there."""
+        jvm, gateway = self._jvm, self._spark.sparkContext._gateway
+        kinds = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+        options = gateway.new_array(kinds, 1)
+        options[0] = kinds.OVERWRITE
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs(source).getUri(), self._conf)
+        context.rename(self._path(self.qualify(source)), self._path(self.qualify(target)), options)
+
     def read_text(self, path: str) -> str:
         fs = self._fs(path)
         stream = fs.open(self._path(path))

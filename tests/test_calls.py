@@ -11,6 +11,7 @@ from arrears.flows.call_ingest import CallIngest
 from arrears.plans import calls
 from arrears.schemas import CALL_REPORT_HEADERS, CALL_RESULT_COLUMNS, CALL_RESULT_SCHEMA, SHEET_ROW_SCHEMA
 from arrears.session import fresh_folder
+from arrears.sinks.fs import HadoopFS
 from arrears.sinks.table_store import TableStore
 
 P = "drops/call-reports/xlsx/callreport"
@@ -120,6 +121,21 @@ def test_csv_round_trip_and_bad_file(spark, tmp_path):
     assert empty.count() == 0
 
 
+def test_csv_files_bear_their_own_names(spark):
+    # Made-up names with characters that paths and patterns treat specially.
+    names = ["callreport_a b=1.csv", "callreport_[x]{y}.csv", "callreport_50%25.v2.csv"]
+    rows = sheet(spark, {f"{P}_{n[11:-4]}.xlsx": [HEADERS, record(USERID=n)] for n in names})
+    accepted = calls.list_workbooks(rows, P).select("path", "filename")
+    conformed = calls.conform_rows(rows, accepted, RUN, keep_row_number=True)
+    folder = fresh_folder(spark, "csv-names")
+    for _ in range(2):  # written again, a file takes the place of the earlier one
+        assert calls.write_call_csv(conformed, accepted, folder).count() == 3
+    assert sorted(n for n in HadoopFS(spark).list_names(folder) if not n.startswith(("_", "."))) == sorted(names)
+    for name in names:
+        loaded, bad = calls.load_call_csv(spark, calls.csv_paths(folder, [name]))
+        assert loaded.count() == 1 and bad.count() == 0
+
+
 def stamped(spark, spec):
     """'a@1' is one row of file a stamped at hour 1."""
     base = dt.datetime(2026, 6, 1)
