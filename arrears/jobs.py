@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from arrears.flows.warehouse import publish, write_concurrently
-from arrears.plans import assignments, breaches, gold, messages, reporting_line, silver, templates, waiting
+from arrears.plans import assignments, breaches, gold, messages, reach, reporting_line, silver, templates, waiting
 from arrears.session import configure, shared_dir
 from arrears.sinks.table_store import TableStore
 from arrears.sources.database import ParquetSource, snapshot
@@ -288,3 +288,10 @@ def template_replies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Messages sent with each template and how many drew a reply within a day."""
     _, t = _tables(spark, source_dir)
     return templates.template_replies(t("wa_chats"), t("wa_campaign_details"))
+
+
+def debtor_reach_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Different debtors each campaign channel reached per week, month and quarter, from the stored daily summaries."""
+    store, t = warehouse_for(spark, source_dir), _tables(spark, source_dir)[1]
+    reach.store_daily_reach(store, t("wa_chats"), t("wa_chat_rooms"))
+    return reach.reach_by_period(store.read_partitioned(*reach.DAILY_REACH))

@@ -53,6 +53,10 @@ class HadoopFS:
         context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs(source).getUri(), self._conf)
         context.rename(self._path(self.qualify(source)), self._path(self.qualify(target)), options)
 
+    def set_time(self, path: str, milliseconds: int) -> None:
+        """Set a file's modification time, in milliseconds since 1970."""
+        self._fs(path).setTimes(self._path(path), milliseconds, -1)
+
     def read_text(self, path: str) -> str:
         fs = self._fs(path)
         stream = fs.open(self._path(path))
