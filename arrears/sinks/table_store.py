@@ -12,6 +12,9 @@ Three write styles cover every table the jobs produce:
   of a call report) that a batch touches. The batch is staged first and kept
   until the rewrite succeeded, so an interrupted rewrite can be reapplied.
 
+Commit markers of one area lie together in its ``_commits`` folder, named like the
+folders they commit, so that one listing finds them however many there are.
+
 Old versions are kept (like the history of a table format); nothing written
 by an earlier run is deleted.
 """
@@ -27,8 +30,8 @@ from pyspark.sql import types as T
 
 from arrears.sinks.fs import HadoopFS
 
-COMMIT_MARKER = "_COMMITTED"
-APPLIED_MARKER = "_APPLIED"
+COMMITS = "_commits"
+APPLIED = "_applied"
 
 
 def _version_name() -> str:
@@ -52,20 +55,20 @@ class TableStore:
             raise ValueError(f"missing layer or table name: {layer!r}, {table!r}")
         return f"{self.root}/{layer}/{table}"
 
-    def _committed(self, folder: str) -> list[str]:
-        names = [n for n in self.fs.list_names(folder, dirs_only=True) if not n.startswith("_")]
-        return [n for n in names if self.fs.exists(f"{folder}/{n}/{COMMIT_MARKER}")]
+    def _mark(self, folder: str, marks: str, text: str = "") -> None:
+        area, name = folder.rsplit("/", 1)
+        self.fs.write_text(f"{area}/{marks}/{name}", text)
+
+    def _committed(self, area: str) -> list[str]:
+        """Names of the committed folders below ``area``, in order."""
+        return self.fs.list_names(f"{area}/{COMMITS}")
 
-    def _latest_committed(self, folder: str) -> str | None:
-        """Newest committed child, checking from the newest down."""
-        names = [n for n in self.fs.list_names(folder, dirs_only=True) if not n.startswith("_")]
-        for name in reversed(names):
-            if self.fs.exists(f"{folder}/{name}/{COMMIT_MARKER}"):
-                return name
-        return None
+    def _latest_committed(self, area: str) -> str | None:
+        return max(self._committed(area), default=None)
 
     def _schema_of(self, folder: str) -> T.StructType:
-        return T.StructType.fromJson(json.loads(self.fs.read_text(f"{folder}/{COMMIT_MARKER}")))
+        area, name = folder.rsplit("/", 1)
+        return T.StructType.fromJson(json.loads(self.fs.read_text(f"{area}/{COMMITS}/{name}")))
 
     def _read_folders(self, folders: list[str], schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
@@ -75,13 +78,13 @@ class TableStore:
         loc = self.location(layer, table)
         return self._latest_committed(f"{loc}/versions") is not None \
             or self._latest_committed(f"{loc}/batches") is not None \
-            or self.fs.exists(f"{loc}/data/{COMMIT_MARKER}")
+            or self.has_partitioned(layer, table)
 
     def replace(self, layer: str, table: str, df: DataFrame) -> str:
         """Write ``df`` as the new content of the table; returns the version folder."""
         folder = f"{self.location(layer, table)}/versions/{_version_name()}"
         df.write.mode("errorifexists").parquet(folder)
-        self.fs.write_text(f"{folder}/{COMMIT_MARKER}", df.schema.json())
+        self._mark(folder, COMMITS, df.schema.json())
         return folder
 
     def read_version(self, folder: str) -> DataFrame:
@@ -102,7 +105,7 @@ class TableStore:
         if batches:
             folders = [f"{loc}/batches/{b}" for b in batches]
             return self._read_folders(folders, self._schema_of(folders[-1]))
-        if self.fs.exists(f"{loc}/data/{COMMIT_MARKER}"):
+        if self.has_partitioned(layer, table):
             return self.read_partitioned(layer, table)
         raise FileNotFoundError(f"table {layer}.{table} has no committed content under {loc}")
 
@@ -121,17 +124,14 @@ class TableStore:
             return existing
         folder = f"{self.location(layer, table)}/batches/batch={batch_id}~{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(folder)
-        self.fs.write_text(f"{folder}/{COMMIT_MARKER}", df.schema.json())
+        self._mark(folder, COMMITS, df.schema.json())
         return folder
 
     def _batch_folder(self, layer: str, table: str, batch_id: str, area: str = "batches") -> str | None:
         """The committed attempt folder of a batch, if any (the first by name)."""
         base = f"{self.location(layer, table)}/{area}"
         prefix = f"batch={batch_id}~" if area == "batches" else f"{batch_id}~"
-        for name in self.fs.list_names(base, dirs_only=True):
-            if name.startswith(prefix) and self.fs.exists(f"{base}/{name}/{COMMIT_MARKER}"):
-                return f"{base}/{name}"
-        return None
+        return next((f"{base}/{name}" for name in self._committed(base) if name.startswith(prefix)), None)
 
     def _committed_batches(self, base: str, prefix: str = "") -> list[str]:
         """One committed attempt folder per batch id, in batch order."""
@@ -146,6 +146,17 @@ class TableStore:
         """Whether batch ``batch_id`` of an appended table is committed."""
         return self._batch_folder(layer, table, batch_id) is not None
 
+    def batch_ids(self, layer: str, table: str) -> list[str]:
+        """Ids of an appended table's committed batches, in order."""
+        names = self._committed_batches(f"{self.location(layer, table)}/batches")
+        return [n.split("~", 1)[0].removeprefix("batch=") for n in names]
+
+    def read_batches(self, layer: str, table: str, first: str) -> DataFrame:
+        """Rows of an appended table's batches from id ``first`` on."""
+        base = f"{self.location(layer, table)}/batches"
+        folders = [f"{base}/{n}" for n in self._committed_batches(base) if n.split("~", 1)[0] >= f"batch={first}"]
+        return self._read_folders(folders, self._schema_of(folders[-1]))
+
     def read_or_empty(self, layer: str, table: str, schema: T.StructType) -> DataFrame:
         if self.exists(layer, table):
             return self.read(layer, table).select(*[f.name for f in schema.fields])
@@ -162,7 +173,7 @@ class TableStore:
             return existing
         folder = f"{self.location(layer, table)}/_staging/{batch_id}~{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(folder)
-        self.fs.write_text(f"{folder}/{COMMIT_MARKER}", df.schema.json())
+        self._mark(folder, COMMITS, df.schema.json())
         return folder
 
     def is_staged(self, layer: str, table: str, batch_id: str) -> bool:
@@ -174,7 +185,8 @@ class TableStore:
         base = f"{self.location(layer, table)}/_staging"
         names = self._committed_batches(base)
         if pending_only:
-            names = [n for n in names if not self.fs.exists(f"{base}/{n}/{APPLIED_MARKER}")]
+            applied = set(self.fs.list_names(f"{base}/{APPLIED}"))
+            names = [n for n in names if n not in applied]
         return [n.split("~", 1)[0] for n in names]
 
     def _staged_folder(self, layer: str, table: str, batch_id: str) -> str:
@@ -188,7 +200,7 @@ class TableStore:
         return self._read_folders([folder], self._schema_of(folder))
 
     def mark_applied(self, layer: str, table: str, batch_id: str) -> None:
-        self.fs.write_text(f"{self._staged_folder(layer, table, batch_id)}/{APPLIED_MARKER}", "")
+        self._mark(self._staged_folder(layer, table, batch_id), APPLIED)
 
     def replace_partitions(self, layer: str, table: str, df: DataFrame, key: str) -> None:
         """Overwrite only the ``key`` partitions present in ``df``; others stay.
@@ -205,10 +217,10 @@ class TableStore:
             .partitionBy(key)
             .parquet(data)
         )
-        self.fs.write_text(f"{data}/{COMMIT_MARKER}", df.schema.json())
+        self._mark(data, COMMITS, df.schema.json())
 
     def has_partitioned(self, layer: str, table: str) -> bool:
-        return self.fs.exists(f"{self.location(layer, table)}/data/{COMMIT_MARKER}")
+        return self.fs.exists(f"{self.location(layer, table)}/{COMMITS}/data")
 
     def read_partitioned(self, layer: str, table: str) -> DataFrame:
         data = f"{self.location(layer, table)}/data"
