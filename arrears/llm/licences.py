@@ -1,7 +1,8 @@
 """Licence notices in documents, found by the Dice coefficient over word bigrams.
 
 Every line and every paragraph is compared with templates: one-line notices and
-paragraphs of common licence texts. The coefficient of two bigram sets can only
+paragraphs of common licence texts. So is a sentence or clause that says what something is
+licensed, released or distributed under, as more may follow it on its line. The coefficient of two bigram sets can only
 reach the threshold if their sizes are close, so blocks that are too short or
 too long for all templates are left out before their bigrams are made, and
 each pair is bounded by its own sizes.
@@ -45,6 +46,8 @@ OPENINGS = [
     "This project is licensed under the",
     "This file is licensed under the",
 ]
+#: What each of these has in common, and the marks that end a clause on a line.
+OPENED, CLAUSE_END = "(licensed|released|distributed) under", r"[.!?;()](?=\s|$)|\s[-\u2013\u2014]+\s|\n"
 
 #: How the GNU licences' file headers name them: licence, name, punctuation, version.
 GNU = [
@@ -158,6 +161,7 @@ SHARED = [("BSD-2-Clause", "BSD-3-Clause", text) for text in [*BSD, " ".join(BSD
 def templates(spark: SparkSession) -> DataFrame:
     """(licence, text, longer) of every built-in template; ``longer`` is another licence that holds the text too."""
     notices = [(k, f"{o} {n}") for k, names in NAMES.items() for n in names for o in OPENINGS]
+    notices += [(k, f"SPDX-License-Identifier: {k}") for k in NAMES] + [(k, f"The {k} License ({k})") for k in ("MIT", "ISC")]
     rows = [(k, None, text) for k, text in notices + PARAGRAPHS] + SHARED
     return spark.createDataFrame(rows, "licence string, longer string, text string")
 
@@ -179,7 +183,8 @@ def scan(docs: DataFrame, known: DataFrame, threshold: float = THRESHOLD) -> Dat
     it is most like, ties by the licence's name; one shared with a longer licence
     names that where the document has another block of it. Documents without a notice, as
     NULL and empty texts, have no row; rows that repeat a doc_id count as one
-    document, and a repeated block counts once. Only doc_id and text are read.
+    document, and a repeated block counts once. A notice that ends before its line does
+    counts beside the line where both are like a template. Only doc_id and text are read.
     """
     patterns = known.withColumn("words", F.split(F.trim(plain("text")), "[ \n]+")).select("licence", "longer", "text", bigrams("words").alias("pairs"))
     patterns = patterns.withColumn("size", F.size("pairs")).where("size > 0").select(F.xxhash64("licence", "text").alias("template"), "licence", "longer", "size", F.explode("pairs").alias("pair"))
@@ -189,9 +194,11 @@ def scan(docs: DataFrame, known: DataFrame, threshold: float = THRESHOLD) -> Dat
         return docs.sparkSession.createDataFrame([], docs.select("doc_id").schema.add("licence", "string").add("similarity", "double").add("blocks", "long"))
 
     # Exploding an array of one element computes it once, where a plain column would be worked out again at each use.
-    texts = docs.select("doc_id", F.explode(F.array(plain("text"))).alias("text"))
+    opened = F.when(F.lower("text").rlike(OPENED), F.filter(F.split("text", CLAUSE_END), lambda c: F.lower(c).rlike(OPENED)))
+    clauses = F.transform(F.coalesce(opened, F.array().cast("array<string>")), plain)
+    texts = docs.select("doc_id", clauses.alias("clauses"), F.explode(F.array(plain("text"))).alias("text"))
     # A paragraph of one line is that line.
-    blocks = F.expr("concat(split(text, '\n'), filter(split(text, '\n ?\n'), p -> instr(trim(BOTH '\n' FROM p), '\n') > 0))")
+    blocks = F.expr("concat(split(text, '\n'), filter(split(text, '\n ?\n'), p -> instr(trim(BOTH '\n' FROM p), '\n') > 0), clauses)")
     cut = texts.select("doc_id", F.explode(blocks).alias("block"))
     words = cut.select("doc_id", F.explode(F.array(F.split(F.trim("block"), "[ \n]+"))).alias("words"))
     # n words have at most n - 1 distinct bigrams, and no fewer than their distinct words less one.

@@ -255,6 +255,29 @@ def test_each_licence_is_reported_under_its_own_name(spark):
     assert {licence for licence, _ in cases} == set(licences.NAMES)
 
 
+def test_notices_that_readmes_hold(spark):
+    lines = [
+        ("MIT", "This project is licensed under the MIT License - see the LICENSE file for details"),
+        ("MIT", "The MIT License (MIT)"),
+        ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0"),
+        ("ISC", "Thanks for reading all of this. Released under the ISC License. Pull requests are welcome."),
+        (None, "This project is licensed under the Hedgehog License - see the LICENSE file for details"),
+        (None, "The water was released under the bridge - see the map."),
+    ]
+    rows = spark.createDataFrame([(k, f"Title\n\n{text}\n") for k, (_, text) in enumerate(lines)], "doc_id long, text string")
+    found = {r.doc_id: (r.licence, r.similarity) for r in licences.scan(rows, licences.templates(spark)).collect()}
+    assert {k: x[0] for k, x in found.items()} == {k: licence for k, (licence, _) in enumerate(lines) if licence}
+
+    def pairs(text):  # the coefficient worked out plainly
+        words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+        return set(zip(words, words[1:]))
+
+    known = [pairs(r.text) for r in licences.templates(spark).collect()]
+    blocks = {0: lines[0][1].split(" - ")[0], 1: lines[1][1], 2: lines[2][1], 3: "Released under the ISC License"}
+    for k, block in blocks.items():
+        assert found[k][1] == pytest.approx(max(2 * len(pairs(block) & t) / (len(pairs(block)) + len(t)) for t in known))
+
+
 def test_pages_follow_their_hosts_layout(spark):
     body = "<div class='post-{k}'><h1>T{k}</h1><p>{a}<p>caf&eacute; &amp; {b}</div>"
     frame = "<html><body><nav>menu</nav>{x}<div class='sidebar'>{s}</div><div class='comments'><p>nice</p></div><footer>f</footer></body></html>"
