@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from arrears import jobs
+from arrears.session import configure
 
 MODELS = ["dim_users", "dim_roles", "dim_campaigns", "dim_user_view", "dim_waba_chat", "mv_waba_chat",
           "mv_agent_status", "message_funnel", "room_reply_counts", "campaign_detail_funnel",
@@ -49,3 +50,13 @@ def test_null_keys_are_spread_and_results_unchanged(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "__salt_l" in text.split("hashpartitioning(")[1].split(")")[0]
+
+
+def test_a_table_that_only_looks_small_is_not_broadcast(spark, tmp_path):
+    configure(spark)
+    # Repeated texts shrink to almost nothing in a file and take 40 MB in memory.
+    names = spark.range(200_000).selectExpr("id", "repeat('x', 200) AS name")
+    names.write.parquet(str(tmp_path / "names"))
+    joined = spark.range(1000).join(spark.read.parquet(str(tmp_path / "names")).where("length(name) > 1"), "id", "left")
+    assert len(joined.collect()) == 1000
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
