@@ -29,12 +29,13 @@ from arrears.sources.database import OperationalSource, snapshot
 def publish(store: TableStore, layer: str, table: str, df: DataFrame) -> DataFrame:
     """Replace ``layer.table`` with ``df`` and return the stored rows.
 
-    Per-viewer tables are sorted by viewer inside each file (no extra
-    shuffle), so readers filtering on one viewer skip row groups by their
-    min/max statistics.
+    Per-viewer tables are sorted by viewer inside each file, so readers filtering
+    on one viewer skip row groups by their min/max statistics. A few rows of staff
+    and campaigns give very many rows per viewer, so these are first dealt to tasks
+    by their own size; a task would otherwise sort all that its small input gave.
     """
     if "user_view_as_id" in df.columns:
-        df = df.sortWithinPartitions("user_view_as_id")
+        df = df.hint("rebalance", "user_view_as_id").sortWithinPartitions("user_view_as_id")
     return store.read_version(store.replace(layer, table, df))
 
 

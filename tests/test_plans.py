@@ -6,7 +6,9 @@ from __future__ import annotations
 import pytest
 
 from arrears import jobs
+from arrears.flows.warehouse import publish
 from arrears.session import configure
+from arrears.sinks.table_store import TableStore
 
 MODELS = ["dim_users", "dim_roles", "dim_campaigns", "dim_user_view", "dim_waba_chat", "mv_waba_chat",
           "mv_agent_status", "message_funnel", "room_reply_counts", "campaign_detail_funnel",
@@ -60,3 +62,16 @@ def test_a_table_that_only_looks_small_is_not_broadcast(spark, tmp_path):
     joined = spark.range(1000).join(spark.read.parquet(str(tmp_path / "names")).where("length(name) > 1"), "id", "left")
     assert len(joined.collect()) == 1000
     assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_rows_per_viewer_are_dealt_by_their_own_size(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        view = spark.range(0, 100, 1, 1).selectExpr("id AS user_view_as_id", "explode(sequence(1, 5000)) AS campaign_id")
+        stored = publish(store, "gold", "view", view)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    assert stored.count() == 500_000
+    assert len(stored.inputFiles()) > 1
