@@ -217,6 +217,29 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(got[1000 + k].n_links == 0 and got[1000 + k].kept for k in range(len(odd)))
 
 
+def test_embedding_search_visits_near_cells_only_and_keeps_links(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL_VECTORS", 100)
+    monkeypatch.setattr(embeddings, "QUERY_BLOCK", 500)
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(6000, 32))
+    x[3000:] = x[:3000] + rng.normal(size=(3000, 32)) * 0.3
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    cells = embeddings._in_cells(rows.selectExpr("vec_id AS first", "1L AS copies", "32 AS width", "embedding"), 0.9)
+    searched = len(cells.first()["cells"])
+    assert searched < 40  # of 60
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    wanted = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    found = {r.vec_id: r.n_links for r in embeddings.near_duplicates(rows).collect()}
+    got = np.array([found[k] for k in range(len(x))])
+    assert (got <= wanted).all() and got.sum() >= 0.98 * wanted.sum()
+
+
+def test_crowded_vectors_are_linked_a_few_at_a_time():
+    x = np.tile(np.eye(4, dtype=np.float32)[0], (5000, 1))
+    parts = [len(q) for q, _, _ in embeddings.linked(hnsw.SmallWorld.build(x), x[:1000], 0.9)]
+    assert sum(parts) == 5_000_000 and max(parts) <= 128 * 5000
+
+
 def test_small_world_recall():
     x = np.random.default_rng(2).normal(size=(4000, 24)).astype(np.float32)
     x /= np.linalg.norm(x, axis=1, keepdims=True)
