@@ -49,3 +49,13 @@ def test_one_alert_per_silence_also_over_a_restart(spark):
     found = sorted((r.user_id, r.silent_since, r.alert_at) for r in spark.read.parquet(alerts).collect())
     want = [(1, 0), (1, 95), (2, 1), (2, 250)]
     assert found == [(u, DAY + dt.timedelta(hours=h), DAY + dt.timedelta(hours=h + 48)) for u, h in want if h + 48 <= 300]
+
+
+def test_each_micro_batch_opens_few_parts_of_state(spark):
+    landing, alerts, checkpoint = (fresh_folder(spark, f"silence-parts-{x}") for x in ["landing", "alerts", "checkpoint"])
+    table(spark, "wa_chats", [{"id": 1, "user_id": 1, "sent_timestamp": DAY, **SENT}]).write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = start_silence_alerts(spark, landing, alerts, checkpoint)
+    query.awaitTermination()
+    assert {o["numShufflePartitions"] for p in query.recentProgress for o in p["stateOperators"]} == {4}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
