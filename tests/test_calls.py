@@ -136,6 +136,26 @@ def test_csv_files_bear_their_own_names(spark):
         assert loaded.count() == 1 and bad.count() == 0
 
 
+def test_headers_are_searched_once_per_workbook(spark):
+    rows = sheet(spark, {f"{P}_a.xlsx": [HEADERS, record()]})
+    conformed = calls.conform_rows(rows, calls.list_workbooks(rows, P), RUN)
+    plan = conformed._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_position" in plan and "array_position" not in plan[: plan.index("Join")]
+
+
+def test_csv_files_are_published_without_listing_each_folder(spark, monkeypatch):
+    rows = sheet(spark, {f"{P}_[{k}].xlsx": [HEADERS, record(REMARKS=k)] for k in "ab"})
+    accepted = calls.list_workbooks(rows, P)
+    conformed = calls.conform_rows(rows, accepted, RUN, keep_row_number=True)
+    folder = fresh_folder(spark, "csv-test")
+    with monkeypatch.context() as m:
+        m.setattr(HadoopFS, "list_names", lambda *a, **k: 1 / 0)
+        for _ in range(2):  # the second time replaces the files
+            assert calls.write_call_csv(conformed, accepted, folder).count() == 2
+    good, _ = calls.load_call_csv(spark, calls.csv_paths(folder, ["callreport_[a].csv", "callreport_[b].csv"]))
+    assert sorted(r["remarks"] for r in good.collect()) == ["a", "b"]
+
+
 def stamped(spark, spec):
     """'a@1' is one row of file a stamped at hour 1."""
     base = dt.datetime(2026, 6, 1)
