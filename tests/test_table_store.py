@@ -56,3 +56,17 @@ def test_snapshot_keeps_every_row_and_only_listed_columns(spark):
     users = table(spark, "users", [{"id": 1}, {"id": 1}, {"id": 2, "is_active": 0}, {"id": 3, "is_active": None}])
     snap = snapshot(DataFrameSource({"users": users.withColumn("extra", F.lit(1))}), "users")
     assert snap.count() == 4 and "extra" not in snap.columns and snap.columns[:2] == ["id", "is_active"]
+
+
+def test_a_task_gets_a_small_share_of_large_shuffles(spark):
+    # 40 MB of numbers that do not compress: three shares at least, whatever the number of cores.
+    rows = spark.range(0, 2_500_000, 1, 4).select(F.xxhash64("id").alias("a"), F.xxhash64("id", "id").alias("b"))
+    settings = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert rows.repartition("a").rdd.getNumPartitions() >= 3
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
