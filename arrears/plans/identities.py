@@ -24,22 +24,32 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
 def connected(members: DataFrame) -> DataFrame:
     """(node, component) of all nodes that share keys, directly or through others; component is the smallest.
 
-    ``members`` holds (node, key). Every node first carries its own label. In each
-    round a key takes the smallest label among its nodes, a node the smallest among
-    its keys, and then the label that its label carries by now, which
-    halves what is left of a long chain. Only minima move, so a key shared by very
-    many nodes costs one row per task.
+    ``members`` holds (node, key). In each round a node joins the first of all nodes
+    it shares a key with, in a random order that is new each time. Joined nodes go on
+    as one, and keys that hold a single node are left out, so each round has a
+    fraction of the rows of the one before, also on long chains. Only minima move, so
+    a key shared by very many nodes costs one row per task.
     """
     members = _stored(members.dropna().distinct(), "members")
-    labels = _stored(members.select("node", F.col("node").alias("component")).distinct(), "labels")
+    left, steps = members, []
     while True:
-        keys = _stored(members.join(labels, "node").groupBy("key").agg(F.min("component").alias("least")), "keys")
-        nodes = _stored(members.join(keys, "key").groupBy("node").agg(F.min("least").alias("least")), "nodes")
-        ahead = nodes.select(F.col("node").alias("least"), F.col("least").alias("further"))
-        after = _stored(nodes.join(ahead, "least").select("node", F.least("least", "further").alias("component")), "labels")
-        if after.join(labels, ["node", "component"], "left_anti").isEmpty():
-            return after
-        labels = after
+        place = F.struct(F.xxhash64("node", F.lit(len(steps))).alias("rank"), F.col("node").alias("first"))
+        keys = left.groupBy("key").agg(F.min(place).alias("least"), F.max(place).alias("most"))
+        keys = _stored(keys.where("least <> most").select("key", "least"), "keys")
+        if keys.isEmpty():
+            break
+        shared = _stored(left.join(keys, "key"), "shared")
+        steps.append(_stored(shared.groupBy("node").agg(F.min("least").alias("least")).select("node", "least.first"), "steps"))
+        left = _stored(shared.join(steps[-1], "node").select(F.col("first").alias("node"), "key").distinct(), "left")
+    nodes = members.select("node").distinct()
+    if not steps:
+        return nodes.select("node", F.col("node").alias("component"))
+    found = steps.pop()
+    while steps:
+        later = found.select(F.col("node").alias("first"), F.col("first").alias("last"))
+        found = _stored(steps.pop().join(later, "first", "left").select("node", F.coalesce("last", "first").alias("first")), "found")
+    smallest = found.groupBy("first").agg(F.min("node").alias("component"))
+    return nodes.join(found.join(smallest, "first"), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def debtor_identities(customers: DataFrame) -> DataFrame:

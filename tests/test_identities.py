@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from arrears import jobs
 from arrears.plans.history import message_viewers, record_viewers
+from arrears.plans import identities
 from arrears.plans.identities import debtor_identities
 from arrears.plans.sql import reference_sql
 from arrears.session import fresh_folder
@@ -67,3 +68,18 @@ def test_later_moments_leave_earlier_viewers_alone(spark, tables):
         else:
             assert (row.snapshot_at, row.viewer_ids) == (summer, [])
     assert all(r.snapshot_at is None and r.viewer_ids == [] for r in after.values() if r.sent_timestamp < spring)
+
+
+def test_settled_groups_take_no_part_in_later_rounds(spark, monkeypatch):
+    sizes, stored = [], identities._stored
+
+    def counted(df, purpose):
+        out = stored(df, purpose)
+        if purpose == "keys":
+            sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(identities, "_stored", counted)
+    pairs = spark.range(100).selectExpr("id AS node", "id div 2 AS key")
+    assert sorted(map(tuple, identities.connected(pairs).collect())) == [(i, i - i % 2) for i in range(100)]
+    assert sizes == [50, 0]
