@@ -7,8 +7,9 @@ from collections import Counter
 
 import pytest
 
+from arrears.llm import repeats
 from arrears.llm.repeats import drop_repeats
-from arrears.llm.text import text_session
+from arrears.llm.text import stage, text_session
 
 SCHEMA = "doc_id long, text string, kept string, id double"
 
@@ -47,3 +48,15 @@ def test_removed_words_equal_a_count_of_every_window(spark, seed, window):
 
 def test_an_empty_table_has_no_rows(spark):
     assert drop_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_no_table_that_grows_with_the_corpus_is_broadcast(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(repeats, "stage", lambda df, purpose: joined.append(df) or stage(df, purpose))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    docs = session.createDataFrame([(*r, "clash", 0.5) for r in corpus(5)], SCHEMA)
+    joined.append(drop_repeats(docs, 8))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in joined]
+    assert any("SortMergeJoin" in p for p in plans)
+    assert not any("BroadcastHashJoin" in p for p in plans)
