@@ -51,6 +51,14 @@ def test_read_first_sheet_handles_sparse_and_rich_cells():
     assert list(read_first_sheet(SAMPLE)) == [(1, ["USERID", None, "CALLDATE"]), (3, [None, "0812", "42"])]
 
 
+def test_small_workbooks_share_tasks(spark, tmp_path):
+    for k in range(60):
+        (tmp_path / f"{k}.xlsx").write_bytes(SAMPLE)
+    rows = decode_workbooks(spark, str(tmp_path), fresh_folder(spark, "decode-test"))
+    assert len(rows.inputFiles()) < 60
+    assert rows.groupBy("path").count().where("count = 2").count() == 60
+
+
 def test_decode_spreads_files_and_reports_unreadable(spark, tmp_path):
     (tmp_path / "drops").mkdir()
     (tmp_path / "drops" / "good.xlsx").write_bytes(SAMPLE)
