@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 
-from arrears.llm import jobs, packing
+from arrears.llm import jobs, packing, text
 from arrears.llm.text import text_session
 
 SCHEMA = "doc_id long, text string, source string"
@@ -71,3 +72,11 @@ def test_a_document_longer_than_a_segment_is_whole(spark, small_segments):
     rows = sorted(packing.pack(docs, jobs.vocabulary(), 2, sequence_tokens=256).where("doc_id = 1").collect(), key=lambda r: r.start)
     assert sum(r.length for r in rows) == 9001 == rows[0].doc_tokens
     assert all(a.start + a.length == b.start for a, b in zip(rows, rows[1:]))
+
+
+def test_remembered_words_are_given_back_before_sequences_are_filled():
+    text.encoder_for(jobs.vocabulary()).encode("some words")
+    ids = b"\x01\0\0\0\x02\0\0\0"
+    rows = pd.DataFrame([(0, 0.0, "s", "7", 0, 0, 2, ids)], columns=["segment", "due", "source", "doc_id", "begin", "start", "doc_tokens", "ids"])
+    assert list(packing.pack_segment(rows, None, 4)["ids"]) == [ids]
+    assert not text._ENCODERS
